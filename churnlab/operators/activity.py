@@ -59,8 +59,11 @@ def merge_repo_daily_health(commits: DataFrame, table_path: str) -> DataFrame:
     fresh = repo_daily_health(commits)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # An explicit partition count keeps the write spread over the cluster's
+    # shuffle width; each day is still written by exactly one task.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
-        fresh.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+        fresh.repartition(width, "day").write.mode("overwrite").partitionBy("day").parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     stored = spark.read.schema(
