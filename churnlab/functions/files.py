@@ -30,3 +30,21 @@ def email_domain(email: Column) -> Column:
     """
     domain = F.regexp_extract(email, r"^[^@]*@([^@]*)", 1)
     return F.when(domain != "", domain)
+
+
+def file_entries(commits, fields, keep=(), position: str | None = None):
+    """One row per file entry with only ``fields`` of it, plus the ``keep`` columns.
+
+    The entries are rebuilt from ``files.<field>`` arrays, which Spark prunes
+    at the scan, so long fields such as ``patch`` are never read.  With
+    ``position``, the entry's 0-based index in the list is added under that
+    name.
+    """
+    zipped = F.arrays_zip(*[F.col(f"files.{f}").alias(f) for f in fields])
+    if position:
+        exploded = commits.select(*keep, F.posexplode(zipped).alias(position, "__f"))
+        extra = [F.col(position)]
+    else:
+        exploded = commits.select(*keep, F.explode(zipped).alias("__f"))
+        extra = []
+    return exploded.select(*keep, *extra, *[F.col(f"__f.{f}").alias(f) for f in fields])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.files import strict_extension
+from churnlab.functions.files import file_entries, strict_extension
 from churnlab.functions.urls import COMMIT_URL_PATTERN, repo_full_name
 
 
@@ -127,18 +127,24 @@ VALIDATION_RULES = (
 
 def validate_commits(commits: DataFrame) -> DataFrame:
     """Rows breaking each data-quality rule: one (rule, n) row for all nine rules."""
-    files = F.col("files")
     zero = F.lit(0).cast("bigint")
 
+    # Each check reads the files.<field> arrays it needs, so the scan skips
+    # the rest of the file entries.
     def files_sum(field: str):
-        return F.aggregate(files, zero, lambda acc, f: acc + f[field])
+        return F.aggregate(F.col(f"files.{field}"), zero, lambda acc, v: acc + v)
 
     stats_mismatch = F.col("stats").isNotNull() & ~(
         F.col("stats.total").eqNullSafe(files_sum("changes"))
         & F.col("stats.additions").eqNullSafe(files_sum("additions"))
         & F.col("stats.deletions").eqNullSafe(files_sum("deletions"))
     )
-    changes_mismatch = F.exists(files, lambda f: ~f["changes"].eqNullSafe(f["additions"] + f["deletions"]))
+    counts = F.arrays_zip(
+        F.col("files.changes").alias("changes"),
+        F.col("files.additions").alias("additions"),
+        F.col("files.deletions").alias("deletions"),
+    )
+    changes_mismatch = F.exists(counts, lambda f: ~f["changes"].eqNullSafe(f["additions"] + f["deletions"]))
     email = F.col("commit.author.email")
     bad_email = email.isNull() | (F.instr(email, "@") == 0) | (F.instr(email, "@") == F.length(email))
     per_row = commits.select(
@@ -146,8 +152,8 @@ def validate_commits(commits: DataFrame) -> DataFrame:
         F.col("stats").isNull().alias("no_stats"),
         stats_mismatch.alias("stats_mismatch"),
         F.coalesce(changes_mismatch, F.lit(False)).alias("changes_mismatch"),
-        F.coalesce(F.exists(files, lambda f: f["filename"].isNull()), F.lit(False)).alias("no_filename"),
-        F.coalesce(F.exists(files, lambda f: f["status"].isNull()), F.lit(False)).alias("no_status"),
+        F.coalesce(F.exists(F.col("files.filename"), lambda v: v.isNull()), F.lit(False)).alias("no_filename"),
+        F.coalesce(F.exists(F.col("files.status"), lambda v: v.isNull()), F.lit(False)).alias("no_status"),
         bad_email.alias("bad_email"),
         F.coalesce(F.col("commit.author.date") > F.col("commit.committer.date"), F.lit(False)).alias(
             "author_after_committer"
@@ -220,8 +226,8 @@ def approx_change_percentiles(commits: DataFrame, accuracy: int = 10_000) -> Dat
     ``percentile_approx`` keeps a bounded quantile summary per group, merged
     map-side; with ``accuracy`` 10,000 the rank error is at most n/10,000.
     """
-    files = commits.select(F.explode("files").alias("f")).select(
-        strict_extension(F.col("f.filename")).alias("extension"), F.col("f.changes").alias("changes")
+    files = file_entries(commits, ["filename", "changes"]).select(
+        strict_extension(F.col("filename")).alias("extension"), "changes"
     )
     return (
         files.where(F.col("extension").isNotNull())

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.functions.files import email_domain, loose_extension
+from churnlab.functions.files import email_domain, file_entries, loose_extension
 from churnlab.functions.urls import repo_owner, repo_short_name
 from churnlab.operators.sequences import dense_positions, with_neighbours
 
@@ -104,7 +104,7 @@ def email_domain_counts(commits: DataFrame) -> DataFrame:
 
 def extension_stats(commits: DataFrame, extensions: Sequence[str] = ("js", "md")) -> DataFrame:
     """Line totals of named files per listed extension, ordered by extension."""
-    files = commits.select(F.explode("files").alias("f")).select("f.filename", "f.changes", "f.additions", "f.deletions")
+    files = file_entries(commits, ["filename", "changes", "additions", "deletions"])
     return (
         files.where(F.col("filename").isNotNull())
         .withColumn("extension", loose_extension(F.col("filename")))
@@ -177,8 +177,8 @@ def repo_first_commits(commits: DataFrame) -> DataFrame:
 def file_contributors(commits: DataFrame, repository: str = "platform") -> DataFrame:
     """In one repository, line totals per file and committer, committers sorted."""
     rows = commits.where(repo_short_name(F.col("url")) == repository).where(committer_name().isNotNull())
-    files = rows.select(committer_name().alias("committer"), F.explode("files").alias("f")).select(
-        "committer", "f.filename", "f.changes", "f.additions", "f.deletions"
+    files = file_entries(
+        rows.withColumn("committer", committer_name()), ["filename", "changes", "additions", "deletions"], ["committer"]
     )
     per_pair = (
         files.where(F.col("filename").isNotNull())
@@ -276,8 +276,8 @@ def author_comment_rank(commits: DataFrame) -> DataFrame:
 
 def most_changed_file(commits: DataFrame) -> DataFrame:
     """The path with the largest sum of changed lines; null names pool as ``unknown``."""
-    files = commits.select(F.explode("files").alias("f")).select(
-        F.coalesce(F.col("f.filename"), F.lit("unknown")).alias("filename"), F.col("f.changes").alias("changes")
+    files = file_entries(commits, ["filename", "changes"]).select(
+        F.coalesce(F.col("filename"), F.lit("unknown")).alias("filename"), "changes"
     )
     totals = files.groupBy("filename").agg(F.sum("changes").alias("changes"))
     return totals.orderBy(F.col("changes").desc_nulls_last(), F.col("filename").asc()).limit(1)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from churnlab.functions.files import file_entries
 from churnlab.functions.urls import COMMIT_URL_PATTERN, repo_full_name
 
 DAY_US = 86_400_000_000
@@ -48,19 +49,20 @@ def file_events(commits: DataFrame) -> DataFrame:
         F.unix_micros("ts").alias("ts_us"),
         F.col("row_pos.file").alias("file"),
         F.col("row_pos.index").alias("row"),
-        F.posexplode("files").alias("fpos", "f"),
+        F.col("files"),
     )
-    return rows.where(
-        F.col("f.filename").isNotNull() & F.col("f.status").isin("added", "removed") & F.col("ts_us").isNotNull()
+    entries = file_entries(rows, ["filename", "status"], ["repo", "ts", "ts_us", "file", "row"], position="fpos")
+    return entries.where(
+        F.col("filename").isNotNull() & F.col("status").isin("added", "removed") & F.col("ts_us").isNotNull()
     ).select(
         "repo",
-        F.col("f.filename").alias("filename"),
+        "filename",
         "ts",
         "ts_us",
         "file",
         "row",
         F.col("fpos").cast("bigint").alias("fpos"),
-        (F.col("f.status") == "added").alias("is_add"),
+        (F.col("status") == "added").alias("is_add"),
     )
 
 
