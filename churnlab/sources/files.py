@@ -76,12 +76,35 @@ def load_badges_xml(spark: SparkSession, path: str, table_path: str) -> DataFram
     return spark.read.schema(schemas.BADGES).parquet(table_path)
 
 
+def _empty_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the zero-length files of ``folder`` (file sources skip such files)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() == 0 and not name.startswith((".", "_")):
+            names.append(name)
+    return names
+
+
 def read_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``: file_name and its whole UTF-8 text."""
+    """One row per file of ``folder``: file_name and its whole UTF-8 text.
+
+    Contents are read JVM-side, one row per file.  Spark's file sources
+    skip zero-length files, so those are added from a listing of the folder
+    with the empty text; only their names pass through the driver.
+    """
     prepare(spark)
-    return spark.read.option("wholetext", "true").text(folder).select(
+    texts = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
     )
+    empty = _empty_file_names(spark, folder)
+    if not empty:
+        return texts
+    blanks = spark.createDataFrame([(name, "") for name in empty], "file_name string, text string")
+    return texts.unionByName(blanks)
 
 
 def read_geo_json_lines(spark: SparkSession, path: str) -> DataFrame:
