@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm import captures, decontamination, neardup, quality, repeats
+from churnlab.llm import captures, decontamination, mixing, neardup, personal, quality, repeats, secrets
+from churnlab.llm.matches import listed, ordered
 from churnlab.session import scratch_dir
 from churnlab.sources.tables import table_path
 
@@ -45,3 +46,32 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all documents takes from each, with source weights 5, 2 and 1 in turn."""
+    docs = _table(spark, tables_dir, "documents")
+    taken = mixing.taken_words(mixing.mix(docs, mixing.cycled_weights(docs)))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _span_report(found: DataFrame, kinds: list[str], added: str, by_start: bool) -> DataFrame:
+    """Counts per kind, a digest of the spans found by form, and all spans."""
+    base = ordered(F.concat(*kinds), kinds, by_start)
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(ordered(F.concat(*kinds, added), kinds, by_start)).alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = personal.find(_table(spark, tables_dir, "documents"))
+    return _span_report(found, list(personal.KINDS), "learned", by_start=False)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets."""
+    found = secrets.find(_table(spark, tables_dir, "documents"))
+    return _span_report(found, list(secrets.KINDS), "linked", by_start=True)
