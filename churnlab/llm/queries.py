@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm import captures, decontamination, mixing, neardup, personal, quality, repeats, secrets
+from churnlab.llm import captures, decontamination, mixing, neardup, pages, personal, quality, repeats, secrets
 from churnlab.llm.matches import listed, ordered
 from churnlab.session import scratch_dir
 from churnlab.sources.tables import table_path
@@ -75,3 +75,9 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds secrets."""
     found = secrets.find(_table(spark, tables_dir, "documents"))
     return _span_report(found, list(secrets.KINDS), "linked", by_start=True)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = pages.extract(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
