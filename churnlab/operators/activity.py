@@ -8,11 +8,13 @@ copies before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.files import file_entries, strict_extension
 from churnlab.functions.urls import COMMIT_URL_PATTERN, repo_full_name
+from churnlab.session import scratch_dir
 
 
 def distinct_commits(commits: DataFrame, *columns) -> DataFrame:
@@ -46,30 +48,38 @@ def repo_daily_health(commits: DataFrame) -> DataFrame:
     )
 
 
+HEALTH_SCHEMA = (
+    "repo string, n_commits bigint, n_authors bigint, additions bigint, deletions bigint, "
+    "no_stats bigint, reverts bigint, day date"
+)
+
+
 def merge_repo_daily_health(commits: DataFrame, table_path: str) -> DataFrame:
-    """Recompute the daily table from ``commits`` and merge it into ``table_path``.
+    """Recompute the daily rows of ``commits`` and merge them by (repo, day) into ``table_path``.
 
-    The table is stored partitioned by day.  Only the days present in the
-    input are rewritten (dynamic partition overwrite), so a rerun on grown
-    input replaces those days' rows with fresh totals instead of adding to
-    them, and days the input no longer covers are kept.  Returns the table
-    as stored after the merge.
+    The table is stored partitioned by day, and only the days of the input are
+    rewritten.  On those days other repositories keep their rows, so a rerun
+    replaces totals instead of adding to them or losing any.  Returns the
+    table as stored after the merge.
     """
     spark = commits.sparkSession
-    fresh = repo_daily_health(commits)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    staged = scratch_dir(spark, "repo_daily_health")
+    repo_daily_health(commits).write.parquet(f"{staged}/fresh")
+    fresh = spark.read.parquet(f"{staged}/fresh")
+    try:
+        stored = spark.read.schema(HEALTH_SCHEMA).parquet(table_path)
+        others = stored.join(fresh.select("day").distinct(), "day", "left_semi").join(fresh, ["repo", "day"], "left_anti")
+        others.select(fresh.columns).write.parquet(f"{staged}/others")
+        fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(f"{staged}/others"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     # An explicit partition count keeps the write spread over the cluster's
     # shuffle width; each day is still written by exactly one task.
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        fresh.repartition(width, "day").write.mode("overwrite").partitionBy("day").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.schema(
-        "repo string, n_commits bigint, n_authors bigint, additions bigint, deletions bigint, "
-        "no_stats bigint, reverts bigint, day date"
-    ).parquet(table_path)
+    rows = fresh.repartition(width, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy("day").parquet(table_path)
+    stored = spark.read.schema(HEALTH_SCHEMA).parquet(table_path)
     return stored.select("repo", "day", "n_commits", "n_authors", "additions", "deletions", "no_stats", "reverts")
 
 
@@ -203,21 +213,19 @@ def commit_geo_enrichment(
     return base.join(best, "sha", "left").select("sha", F.col("best.continent"), F.col("best.createdAt"))
 
 
-def approx_daily_repo_authors(commits: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per (repo, UTC day): a HyperLogLog++ estimate of distinct author e-mails.
+def approx_daily_repo_authors(commits: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per (repo, UTC day): a HyperLogLog estimate of distinct author e-mails.
 
-    The sketch is merged map-side, so a huge repository-day costs a fixed
-    amount of memory per task; ``relative_sd`` 0.01 keeps estimates well
-    inside 5 %.
+    Sketches are merged map-side.  One lists its values while there are few, so
+    small groups stay small and all but exact; large ones are within 5 %.
     """
     rows = commits.select(
         repo_full_name(F.col("url")).alias("repo"),
         F.to_date(F.col("commit.committer.date")).alias("day"),
         F.col("commit.author.email").alias("email"),
     ).where(F.col("repo").isNotNull())
-    return rows.groupBy("repo", "day").agg(
-        F.approx_count_distinct("email", relative_sd).cast("double").alias("authors_est")
-    )
+    sketch = F.hll_sketch_agg("email", F.lit(log2_buckets))
+    return rows.groupBy("repo", "day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("authors_est"))
 
 
 def approx_change_percentiles(commits: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -26,7 +26,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def commit_ancestry_depth(commits: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def commit_ancestry_depth(commits: DataFrame) -> DataFrame:
     """One row per distinct sha: sha, depth."""
     shas = commits.select("sha").where(F.col("sha").isNotNull()).distinct()
     links = (
@@ -72,7 +72,7 @@ def commit_ancestry_depth(commits: DataFrame, max_rounds: int = 100_000) -> Data
     anchor_edges = _checkpointed(anchor_edges)
     depth = nodes.where(F.col("jump") == F.col("sha")).select(F.col("sha").alias("anchor"), F.lit(0).cast("bigint").alias("depth"))
     depth = _checkpointed(depth)
-    for _ in range(max_rounds):
+    while True:
         offers = (
             anchor_edges.join(depth.select(F.col("anchor").alias("src"), F.col("depth").alias("d")), "src")
             .groupBy(F.col("dst").alias("anchor"))
@@ -88,8 +88,6 @@ def commit_ancestry_depth(commits: DataFrame, max_rounds: int = 100_000) -> Data
         depth = updated.drop("grew")
         if grew == 0:
             break
-    else:
-        raise RuntimeError("ancestry relaxation did not converge")
 
     # 3. Every commit adds its distance to its anchor.
     return nodes.join(depth.withColumnRenamed("anchor", "jump"), "jump").select(

@@ -94,7 +94,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.  This is the
@@ -108,7 +108,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")
     ).distinct()
     current = _checkpointed(current)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour larger than u attaches to the smallest
         # node around u.
         both = current.select("u", "v").union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -132,8 +132,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         current = small
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # In a converged star every edge joins a node to its component's minimum.
     members = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))
@@ -154,9 +152,7 @@ def dev_repo_pagerank(
     commits: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_rounds: int = 1000,
     rounds_per_job: int = 8,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """PageRank on the undirected developer-repository graph.
 
@@ -174,9 +170,8 @@ def dev_repo_pagerank(
 
     Each round is one join and one aggregation; rounds are chained
     ``rounds_per_job`` at a time into one Spark job and then written to the
-    checkpoint folder.  The rank table is broadcast to the join only when
-    its exact row count is below ``broadcast_limit``.  Iteration stops when
-    no rank moved by more than ``tolerance / N`` in the last round.
+    checkpoint folder.  Iteration stops when no rank moved by more than
+    ``tolerance / N`` in the last round.
     """
     vertices = _keyed_vertices(commits).select("node", "kind", "name")
     e = _keyed_edges(commits)
@@ -199,17 +194,16 @@ def dev_repo_pagerank(
     carriers = _checkpointed(carriers)
     start = F.when(F.col("deg") == 0, F.lit(rho)).otherwise(F.lit(1.0 / n))
     ranks = nodes.select("node", "deg", start.alias("rank"), start.alias("old"))
-    small = n <= broadcast_limit
     omega = 1.0
     done = 0
-    while done < max_rounds:
-        for _ in range(min(rounds_per_job, max_rounds - done)):
+    while True:
+        for _ in range(rounds_per_job):
             done += 1
             omega = 1.0 if done == 1 else (
                 1.0 / (1.0 - damping**2 / 2.0) if done == 2 else 1.0 / (1.0 - damping**2 * omega / 4.0)
             )
             side = ranks.select(F.col("node").alias("src"), "deg", "rank", "old")
-            messages = carriers.join(F.broadcast(side) if small else side, "src")
+            messages = carriers.join(side, "src")
             stepped = F.lit(rho) + F.lit(damping) * F.sum(F.col("rank") * F.col("share"))
             before = F.max(F.when(F.col("own"), F.col("old")))
             ranks = messages.groupBy(F.col("dst").alias("node")).agg(

@@ -31,6 +31,8 @@ def read_patrons_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schemas.PATRONS)
         .option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -57,6 +59,7 @@ def read_badges_xml(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("xml")
         .option("rowTag", "row")
         .option("attributePrefix", "_")
+        .option("ignoreSurroundingSpaces", "false")
         .option("mode", "FAILFAST")
         .schema(BADGE_ATTRIBUTES)
         .load(path)
@@ -77,15 +80,24 @@ def load_badges_xml(spark: SparkSession, path: str, table_path: str) -> DataFram
 
 
 def _empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the zero-length files of ``folder`` (file sources skip such files)."""
+    """Names of the zero-length files of ``folder``, which file sources skip.
+
+    They also skip names that start with a point or underscore.  Such a file is
+    an error, except for the markers and checksums that writers leave.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
+    names, hidden = [], []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isFile() and status.getLen() == 0 and not name.startswith((".", "_")):
+        if name.startswith((".", "_")):
+            if name != "_SUCCESS" and not name.endswith(".crc"):
+                hidden.append(name)
+        elif status.isFile() and status.getLen() == 0:
             names.append(name)
+    if hidden:
+        raise ValueError(f"Spark cannot read files whose names start with '.' or '_'; rename {sorted(hidden)[:5]}")
     return names
 
 
@@ -97,17 +109,11 @@ def read_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
     with the empty text; only their names pass through the driver.
     """
     prepare(spark)
-    texts = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
-    )
+    # The metadata column holds the name as part of a URI, where "+" stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    texts = spark.read.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("text"))
     empty = _empty_file_names(spark, folder)
     if not empty:
         return texts
     blanks = spark.createDataFrame([(name, "") for name in empty], "file_name string, text string")
     return texts.unionByName(blanks)
-
-
-def read_geo_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Location events from JSON lines with ISO-8601 times."""
-    prepare(spark)
-    return spark.read.schema(schemas.GEO).option("mode", "FAILFAST").json(path)

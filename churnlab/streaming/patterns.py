@@ -9,33 +9,22 @@ less than 24 hours later.  Because later removals are never earlier than
 the first one, an addition yields a row exactly when *some* later removal
 of the same file lies within 24 hours, which makes the test local in time.
 
-Batch form: events are bucketed by UTC day and each removal is also copied
+Events are bucketed by UTC day and each removal is also copied
 into the previous day's bucket, so a bucket holds everything its additions
 can match; a running minimum over the bucket, newest first, gives each
 addition its next removal.  No task ever holds more than two days of one
 file's events, however busy the file.
-
-Streaming form: ``applyInPandasWithState`` per (repo, filename) keeps the
-events that can still matter - additions younger than a day behind the
-watermark and removals not yet behind it - and an event-time timeout
-drops them once they cannot match, so state stays bounded by a day.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnlab.functions.files import file_entries
 from churnlab.functions.urls import COMMIT_URL_PATTERN, repo_full_name
 
 DAY_US = 86_400_000_000
-OUTPUT_SCHEMA = "repo string, filename string"
-STATE_SCHEMA = "events string"
 
 
 def file_events(commits: DataFrame) -> DataFrame:
@@ -67,8 +56,13 @@ def file_events(commits: DataFrame) -> DataFrame:
 
 
 def added_then_removed(commits: DataFrame, window_us: int = DAY_US) -> DataFrame:
-    """Batch form: one (repo, filename) row per addition removed within ``window_us``."""
-    events = file_events(commits).withColumn("bucket", F.floor(F.col("ts_us") / F.lit(window_us)))
+    """One (repo, filename) row per addition removed within ``window_us``."""
+    return matched(file_events(commits), window_us)
+
+
+def matched(events: DataFrame, window_us: int = DAY_US) -> DataFrame:
+    """``added_then_removed`` for rows of ``file_events``."""
+    events = events.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(window_us)))
     removals = events.where(~F.col("is_add"))
     spread = events.unionByName(removals.withColumn("bucket", F.col("bucket") - 1))
     newest_first = Window.partitionBy("repo", "filename", "bucket").orderBy(
@@ -81,52 +75,3 @@ def added_then_removed(commits: DataFrame, window_us: int = DAY_US) -> DataFrame
     return marked.where(F.col("is_add") & (F.col("next_removal") - F.col("ts_us") < window_us)).select(
         "repo", "filename"
     )
-
-
-def _matches(events: list) -> tuple[int, list]:
-    """Count additions with a later removal within a day; return (count, unmatched events)."""
-    events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
-    next_removal = None
-    hits = 0
-    keep = []
-    for e in reversed(events):
-        if e[4]:
-            if next_removal is not None and next_removal - e[0] < DAY_US:
-                hits += 1
-                continue
-        else:
-            next_removal = e[0]
-        keep.append(e)
-    return hits, keep
-
-
-def _match_state(key, batches, state: GroupState):
-    repo, filename = key
-    events = json.loads(state.get[0]) if state.exists else []
-    if not state.hasTimedOut:
-        for pdf in batches:
-            events.extend(
-                [int(t), str(f), int(r), int(p), bool(a)]
-                for t, f, r, p, a in zip(pdf["ts_us"], pdf["file"], pdf["row"], pdf["fpos"], pdf["is_add"])
-            )
-    hits, pending = _matches(events)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    # Additions can still meet a removal for a day; removals can still meet
-    # additions that are not yet behind the watermark.
-    pending = [e for e in pending if (e[0] + DAY_US > watermark_us if e[4] else e[0] >= watermark_us)]
-    if pending:
-        state.update((json.dumps(pending),))
-        expiry_us = max(e[0] + (DAY_US if e[4] else 0) for e in pending)
-        state.setTimeoutTimestamp(max(expiry_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if hits:
-        yield pd.DataFrame({"repo": [repo] * hits, "filename": [filename] * hits})
-
-
-def added_then_removed_stream(commits: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Streaming form of ``added_then_removed`` (append output)."""
-    events = file_events(commits.withWatermark("ts", delay))
-    return events.groupBy("repo", "filename").applyInPandasWithState(
-        _match_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )

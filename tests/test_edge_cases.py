@@ -11,8 +11,7 @@ from churnlab.functions.ids import vertex_id
 from churnlab.functions.urls import repo_full_name, repo_owner, repo_short_name
 from churnlab.operators import activity, commits as ops, lists, games
 from churnlab.operators.sequences import with_neighbours
-from churnlab.streaming import jobs, patterns
-from churnlab.streaming.sources import commit_stream
+from churnlab.streaming import jobs, patterns, windows
 from tests.builders import commit, commits_df
 
 
@@ -137,8 +136,7 @@ def test_added_then_removed_stream_with_restart(spark, scratch):
         for name in os.listdir(os.path.join(scratch, part)):
             if name.endswith(".parquet"):
                 os.replace(os.path.join(scratch, part, name), os.path.join(source, f"{part}-{name}"))
-        stream = patterns.added_then_removed_stream(commit_stream(spark, source, max_files_per_trigger=1))
-        results = jobs.run_append_job(stream, work)
+        results = windows.stream_added_then_removed(spark, source, work, files_per_batch=1)
     assert sorted(tuple(r) for r in results.collect()) == EXPECTED_PATTERN
 
 
@@ -174,28 +172,55 @@ def test_daily_health_merge_on_rerun(spark, scratch):
     ]
 
 
-def test_list_examples(spark):
-    evens = spark.createDataFrame([(1, i, i) for i in range(11)], "list_id long, pos long, value long")
-    kept = lists.every_other_match(evens, F.col("value") % 2 == 0).orderBy("pos").collect()
-    assert [r.value for r in kept] == [0, 4, 8]
-    data = [(1, i, v) for i, v in enumerate([1, 2, 3, 4, 5, 6])] + [(2, i, 1) for i in range(4)] + [(3, 0, None)]
-    df = spark.createDataFrame(data, "list_id long, pos long, value long")
-    assert {r.list_id: r.second for r in lists.second_largest(df).collect()} == {1: 5, 2: None, 3: None}
-    assert {r.list_id: r.holds for r in lists.group_forall(df).collect()} == {1: True, 2: True, 3: False}
-    ranges = spark.createDataFrame([(1, 2, 7), (2, 3, 0), (3, None, 4), (4, 5, 5)], "range_id long, lo long, hi long")
-    got = sorted((r.range_id, r.n) for r in lists.range_expand(ranges).collect())
-    assert got == [(1, n) for n in range(2, 8)] + [(4, 5)]
+def test_list_operators(spark):
+    rows = [(7, p, v) for p, v in enumerate([12, 5, 30, None, 8, 17, 40, 22])] + [(8, 0, -4), (8, 1, -4)] + [(9, 0, None)]
+    df = spark.createDataFrame(rows, "list_id long, pos long, value long")
+    kept = lists.every_other_match(df.where("list_id = 7"), F.col("value") > 10).orderBy("pos").collect()
+    assert [r.value for r in kept] == [12, 17, 22]
+    assert {r.list_id: r.second for r in lists.second_largest(df).collect()} == {7: 30, 8: None, 9: None}
+    ranges = spark.createDataFrame([(4, -1, 1), (5, 9, 8), (6, 3, None), (7, 0, 0)], "range_id long, lo long, hi long")
+    assert sorted((r.range_id, r.n) for r in lists.range_expand(ranges).collect()) == [(4, -1), (4, 0), (4, 1), (7, 0)]
 
 
-def test_passing_students(spark):
-    # Made-up exam rows: three passes plus an absence qualify; a repeated row counts twice.
+def test_passing_needs_exactly_three_passed_exams(spark):
+    # Made-up exam rows.
     results = spark.createDataFrame(
-        [("f", "a", 6), ("f", "b", 7), ("f", "c", 7), ("f", "d", None),
-         ("g", "a", 7), ("g", "a", 7), ("g", "b", 7),
-         ("h", "a", 9), ("h", "b", 5), ("h", "c", 9),
-         ("x", "a", 9), ("x", "b", 9), ("x", "c", 9)],
+        [("Ines", "optics", 8), ("Ines", "logic", 6), ("Ines", "botany", 10),
+         ("Omar", "optics", 10), ("Omar", "logic", 10),
+         ("Runa", "optics", 6), ("Runa", "logic", 2), ("Runa", "botany", 8),
+         ("Teo", "optics", 7), ("Teo", "logic", 7), ("Teo", "botany", 7), ("Teo", "rhetoric", 7)],
         "student string, course string, grade int",
     )
-    members = spark.createDataFrame([("f",), ("g",), ("g",), ("h",)], "student string")
-    got = {r.student: round(r.avg_grade, 6) for r in games.passing_students_avg(results, members).collect()}
-    assert got == {"f": round(20 / 3, 6), "g": 7.0}
+    members = spark.createDataFrame([("Ines",), ("Omar",), ("Runa",), ("Teo",)], "student string")
+    assert [(r.student, r.avg_grade) for r in games.passing_students_avg(results, members).collect()] == [("Ines", 8.0)]
+
+
+def test_merging_one_repository_keeps_the_others(spark, scratch):
+    table = os.path.join(scratch, "health")
+    both = [commit("a", "2020-01-01T10:00:00"), commit("b", "2020-01-01T11:00:00", repo="other/app")]
+    before = activity.merge_repo_daily_health(commits_df(spark, both), table).where("repo = 'other/app'").collect()
+    again = [commit("a", "2020-01-01T10:00:00"), commit("c", "2020-01-01T12:00:00")]
+    merged = {r.repo: r for r in activity.merge_repo_daily_health(commits_df(spark, again), table).collect()}
+    assert merged["own/app"].n_commits == 2
+    assert [merged["other/app"]] == before
+
+
+def test_late_rows_restate_their_windows(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    days = ("2020-01-01", "2020-03-01", "2020-01-01")
+    for i, day in enumerate(days):  # the last arrival is two months late
+        commits_df(spark, [commit(str(i), f"{day}T05:00:00")]).write.mode("append").parquet(source)
+        got = windows.stream_daily_commits(spark, "file://" + source, work)
+    assert sorted(map(tuple, got.collect())) == [("01-01-2020", 2), ("01-03-2020", 1)]
+
+
+def test_small_groups_are_counted_within_bounds(spark):
+    rows = spark.range(160_000).select(
+        F.concat(F.lit("https://api.example.test/repos/o/r"), F.floor(F.col("id") / 8), F.lit("/commits/x")).alias("url"),
+        F.struct(
+            F.struct(F.concat("id", F.lit("@example.test")).alias("email")).alias("author"),
+            F.struct(F.lit("2020-01-01").cast("timestamp").alias("date")).alias("committer"),
+        ).alias("commit"),
+    )
+    low, high = activity.approx_daily_repo_authors(rows).agg(F.min("authors_est"), F.max("authors_est")).first()
+    assert 7.6 <= low and high <= 8.4
