@@ -91,7 +91,9 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     names = [field.split()[0] for field in MEASURES.split(", ")] + ["failed"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *names)]
-    measured = docs.select(*kept, F.pandas_udf(_measures, MEASURES)(F.col(text)).alias("measures")).select(*kept, "measures.*")
+    measured = docs.select(
+        F.struct(*kept, F.lit(0).alias("failed")).alias("row"), F.pandas_udf(_measures, MEASURES)(F.col(text)).alias("measures")
+    ).select("row.*", "measures.*")
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     return measured.withColumn("failed", sum(bits, F.lit(0)))
 

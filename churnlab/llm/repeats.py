@@ -140,4 +140,7 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
         lambda done: F.concat(done.text, F.substring(F.col("text"), (done.at + 1).cast("int"), F.length("text"))),
     )
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut)
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    return rows.join(spans, "doc_id", "left").select(
+        *[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    )
