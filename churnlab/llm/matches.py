@@ -9,10 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<kind:string,start:bigint,end:bigint,text:string>>"
+SPANS = "array<struct<kind:string,start:bigint,end:bigint,text:string,before:string>>"
+
+#: Characters before a match that its span keeps.
+REACH = 60
+#: Matches located together, so that appending to an array stays cheap in texts with very many.
+BLOCK = 256
 
 
 class Pattern(NamedTuple):
@@ -22,33 +27,61 @@ class Pattern(NamedTuple):
     keep: Callable[[Column], Column] = lambda hit: F.lit(True)
 
 
+def _pairs(kind: str, pattern: Pattern) -> Column:
+    """Each match in the column ``kind`` with the text between it and the one before."""
+    gaps = F.slice(F.split("text", pattern.regex, -1), F.lit(1), F.size(kind))
+    zipped = F.arrays_zip(gaps.alias("gap"), F.col(kind).alias("hit"))
+    return F.when(F.size(kind) > 0, zipped).otherwise(F.expr("cast(array() as array<struct<gap:string,hit:string>>)"))
+
+
 def _located(kind: str, pattern: Pattern) -> Column:
-    """The accepted spans, counted along the text between the matches."""
+    """The accepted spans, counted along the pairs in the column ``kind``."""
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("text"))
+        before = F.right(F.concat(done["before"], pair["gap"]), F.lit(REACH))
+        span = F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("text"), before.alias("before")
+        )
         found = F.when(pattern.keep(pair["hit"]), F.array_append(done["found"], span)).otherwise(done["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return F.struct(end.alias("at"), F.right(F.concat(before, pair["hit"]), F.lit(REACH)).alias("before"), found.alias("found"))
+
+    def block(done: Column, number: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), done["before"].alias("before"), none.alias("found"))
+        pairs = F.slice(kind, number * BLOCK + 1, F.lit(BLOCK))
+        return F.aggregate(
+            pairs, start, step,
+            lambda part: F.struct(part["at"].alias("at"), part["before"].alias("before"), F.array_append(done["found"], part["found"]).alias("found")),
+        )
 
     none = F.expr(f"cast(array() as {SPANS})")
-    gaps = F.slice(F.split("text", pattern.regex, -1), F.lit(1), F.size(kind))
-    pairs = F.arrays_zip(gaps.alias("gap"), F.col(kind).alias("hit"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
-    return F.when(F.size(kind) > 0, F.aggregate(pairs, start, step, lambda done: done["found"])).otherwise(none)
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), F.expr(f"cast(array() as array<{SPANS}>)").alias("found"))
+    numbers = F.sequence(F.lit(0), F.floor((F.size(kind) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(kind) > 0, F.aggregate(numbers, start, block, lambda done: F.flatten(done["found"]))).otherwise(none)
 
 
 def with_spans(rows: DataFrame, patterns: dict[str, Pattern]) -> DataFrame:
     """Add to ``rows`` (with a column ``text``) an array of spans per kind of match.
 
-    A span has its kind, start and end in code points (end exclusive) and its
-    text.  Matches are the leftmost ones that do not overlap; one that fails its
+    A span has its kind, start and end in code points (end exclusive), its text
+    and up to REACH characters ``before`` it.  Matches are the leftmost ones that do not overlap; one that fails its
     pattern's condition is dropped and not tried again.  A null text has none.
     """
     filled = rows.withColumn("text", F.coalesce("text", F.lit("")))
     hits = {kind: F.regexp_extract_all("text", F.lit(p.regex), F.lit(0)) for kind, p in patterns.items()}
-    return filled.withColumns(hits).withColumns({kind: _located(kind, p) for kind, p in patterns.items()})
+    pairs = {kind: _pairs(kind, p) for kind, p in patterns.items()}
+    return filled.withColumns(hits).withColumns(pairs).withColumns({kind: _located(kind, p) for kind, p in patterns.items()})
+
+
+def clear_of(spans: DataFrame, kinds: list[str]) -> DataFrame:
+    """The spans (row, kind, start, end and more, one per row) without those of other kinds that overlap one of ``kinds``."""
+    strong = F.col("kind").isin(kinds)
+    by_start = Window.partitionBy("row").orderBy("start")
+    reached = F.max(F.when(strong, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(strong, F.col("start"))).over(by_start.rangeBetween(1, Window.unboundedFollowing))
+    clear = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True))
+    return spans.withColumn("clear_of_them", strong | clear).where("clear_of_them").drop("clear_of_them")
 
 
 def listed(spans: str | Column) -> Column:

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.matches import SPANS, Pattern, with_spans
+from churnlab.llm.matches import SPANS, Pattern, clear_of, with_spans
 from churnlab.session import scratch_dir
 
 #: A pattern counts for a kind when it introduces so many different known values, with at least this score.
 SUPPORT, SCORE = 5, 0.8
 TURNS = 3
-#: Characters before a value in which its pattern, the last two words, is looked for.
-REACH = 60
 
 
 def _digits(hit: Column) -> Column:
@@ -50,13 +48,6 @@ _CODE = r"A-Za-z0-9@._/:#()+-"
 _OTHER = Pattern(rf"(?<![{_CODE}])[A-Za-z@._/:#()+-]*+[0-9][{_CODE}]*+")
 
 
-def _introduced(spans: str) -> Column:
-    """The spans with ``pattern``, the last two words before each in lower case."""
-    before = lambda s: F.substring(F.col("text"), F.greatest(F.lit(1), s["start"] - REACH + 1).cast("int"), F.least(F.lit(REACH), s["start"]).cast("int"))
-    words = lambda s: F.lower(F.regexp_extract(before(s), r"(\S+\s+\S+)\s*$", 1))
-    return F.transform(spans, lambda s: s.withField("pattern", words(s)))
-
-
 def reliable_patterns(mentions: DataFrame, support: int = SUPPORT, score: float = SCORE, turns: int = TURNS) -> DataFrame:
     """Patterns that introduce values of one kind, with their score.
 
@@ -90,24 +81,22 @@ def find(docs: DataFrame) -> DataFrame:
     """
     folder = scratch_dir(docs.sparkSession, "personal")
     spans = with_spans(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), KINDS | {"other": _OTHER})
-    known = F.concat(*KINDS)
-    free = F.filter("other", lambda o: ~F.exists("known", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    compact = (
-        spans.withColumn("known", known).withColumn("other", free)
-        .select("row", "doc_id", *KINDS, _introduced("known").alias("known"), _introduced("other").alias("other"))
-    )
-    compact.write.parquet(folder)
+    spans.select("row", "doc_id", *KINDS, "other").write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
 
-    value = F.lower(F.rtrim("m.text", F.lit(".-/:(")))
-    others = rows.select("row", F.explode("other").alias("m")).select("row", "m.start", F.col("m.pattern").alias("pattern"), value.alias("value"))
-    seeds = rows.select(F.explode("known").alias("m")).select("m.pattern", F.lower("m.text").alias("value"), "m.kind")
-    patterns = reliable_patterns(seeds.unionByName(others.select("pattern", "value", F.lit(None).cast("string").alias("kind"))))
+    mentions = clear_of(rows.select("row", F.explode(F.concat(*KINDS, "other")).alias("m")).select("row", "m.*"), list(KINDS))
+    known = F.col("kind") != "other"
+    mentions = mentions.select(
+        "row", "start", F.when(known, F.col("kind")).alias("kind"),
+        F.lower(F.when(known, F.col("text")).otherwise(F.rtrim("text", F.lit(".-/:(")))).alias("value"),
+        F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"),
+    )
+    patterns = reliable_patterns(mentions.select("pattern", "value", "kind"))
     form = F.element_at(F.create_map(*[F.lit(x) for pair in FORMS.items() for x in pair]), F.col("kind"))
     learned = (
-        others.join(patterns, "pattern").where(F.regexp("value", form))
-        .groupBy("row", "start", "value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-        .select("row", F.struct("kind", "start", (F.col("start") + F.length("value")).alias("end"), F.col("value").alias("text")).alias("span"))
+        mentions.where("kind is null").drop("kind").join(patterns, "pattern").where(F.regexp("value", form))
+        .groupBy("row", "start", "value", "pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+        .select("row", F.struct("kind", "start", (F.col("start") + F.length("value")).alias("end"), F.col("value").alias("text"), F.col("pattern").alias("before")).alias("span"))
         .groupBy("row").agg(F.array_sort(F.collect_list("span")).cast(SPANS).alias("learned"))
     )
     return rows.select("row", "doc_id", *KINDS).join(learned, "row", "left").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.matches import SPANS, Pattern, ordered, redacted, with_spans
+from churnlab.llm.matches import SPANS, Pattern, clear_of, ordered, redacted, with_spans
 from churnlab.session import scratch_dir
 
 #: Characters between the parts of one credential at most.
@@ -47,7 +47,7 @@ COMPLEMENTS = {
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The parts (row, kind, start, end, text) that stand with their complements in one scope.
+    """The parts (row and the fields of a span) that stand with their complements in one scope.
 
     Documents are cut into stretches as long as a scope, and each part meets
     the parts of its own and the two neighbouring stretches, so a long document
@@ -57,7 +57,7 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
     near = parts.select("row", stretch.alias("stretch"), F.col("kind").alias("other"), F.col("start").alias("a"), F.col("end").alias("b"))
     joined = weak.join(near, ["row", "stretch"]).where((F.col("a") <= F.col("end") + scope) & (F.col("start") <= F.col("b") + scope))
-    around = joined.groupBy("row", "kind", "start", "end", "text").agg(F.collect_set("other").alias("others"))
+    around = joined.groupBy("row", "kind", "start", "end", "text", "before").agg(F.collect_set("other").alias("others"))
     complete = [
         (F.col("kind") == kind) & _all([F.arrays_overlap("others", F.array(*map(F.lit, group))) for group in groups])
         for kind, groups in COMPLEMENTS.items()
@@ -81,16 +81,13 @@ def find(docs: DataFrame) -> DataFrame:
     """
     folder = scratch_dir(docs.sparkSession, "secrets")
     spans = with_spans(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("digest"), "text"), KINDS | PARTS)
-    inside = lambda p: F.exists("strong", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"]))
-    weak = F.filter("weak", lambda p: ~inside(p))
-    spans = spans.withColumns({"strong": F.concat(*KINDS), "weak": F.concat(*PARTS)})
-    spans.select("row", "doc_id", "digest", *KINDS, weak.alias("weak")).write.parquet(folder)
+    spans.select("row", "doc_id", "digest", *KINDS, F.concat(*PARTS).alias("weak")).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
 
-    some = rows.where(F.size("weak") > 0)
-    linked = linked_parts(some.select("row", F.explode(F.concat(*KINDS, "weak")).alias("s")).select("row", "s.*"))
+    some = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat(*KINDS, "weak")).alias("s"))
+    linked = linked_parts(clear_of(some.select("row", "s.*"), list(KINDS)))
     linked = linked.groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("kind", "start", "end", "text"))).cast(SPANS).alias("linked")
+        F.array_sort(F.collect_list(F.struct("kind", "start", "end", "text", "before"))).cast(SPANS).alias("linked")
     )
     return rows.select("row", "doc_id", "digest", *KINDS).join(linked, "row", "left").select(
         "doc_id", "digest", *KINDS, F.coalesce("linked", F.expr(f"cast(array() as {SPANS})")).alias("linked")
