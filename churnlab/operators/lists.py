@@ -2,8 +2,8 @@
 
 A list is the rows of one ``list_id`` ordered by ``pos``.  Everything here
 is a grouped aggregation (combined map-side, so a very long list does not
-load one task) except ``every_other_match``, whose numbering needs the
-order inside a list.
+load one task) except ``every_other_match`` and ``second_largest``, which
+number the values inside a list.
 """
 
 from __future__ import annotations
@@ -44,11 +44,10 @@ def every_other_match(lists: DataFrame, condition=None) -> DataFrame:
 
 def second_largest(lists: DataFrame) -> DataFrame:
     """Per list, the second-largest distinct non-null value, or null."""
-    top = lists.groupBy("list_id").agg(F.max("value").alias("first"))
-    below = lists.join(top, "list_id").groupBy("list_id").agg(
-        F.max(F.when(F.col("value") < F.col("first"), F.col("value"))).alias("second")
-    )
-    return below
+    largest_first = Window.partitionBy("list_id").orderBy(F.col("value").desc_nulls_last())
+    ranked = lists.select("list_id", "value").distinct().withColumn("rank", F.row_number().over(largest_first))
+    top = ranked.where("rank <= 2")
+    return top.groupBy("list_id").agg(F.max(F.when(F.col("rank") == 2, F.col("value"))).alias("second"))
 
 
 def last_per_group(lists: DataFrame) -> DataFrame:

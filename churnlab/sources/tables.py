@@ -8,7 +8,6 @@ scan, so callers select only what they use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlab.session import prepare
 
@@ -27,19 +26,6 @@ def commits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "commits")
 
 
-def commits_in_stored_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commits with ``row_pos``: the row's position in the stored table.
-
-    Position is (file name, row index within the file), which is the arrival
-    order of the crawl; it breaks ties between equal event times.
-    """
-    df = commits_table(spark, tables_dir)
-    return df.withColumn(
-        "row_pos",
-        F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index")),
-    )
-
-
 def geo_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location events of commits: sha, createdAt, continent."""
     return read_table(spark, tables_dir, "commit_geo")
