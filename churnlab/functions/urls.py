@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 COMMIT_URL_PATTERN = r"^https://([^/]+)/repos/([^/]+)/([^/]+)/commits/([^/]+)$"
 
 
-def _piece(url: Column, group: int) -> Column:
-    return F.when(url.rlike(COMMIT_URL_PATTERN), F.regexp_extract(url, COMMIT_URL_PATTERN, group))
+FULL_NAME_PATTERN = r"^https://[^/]+/repos/([^/]+/[^/]+)/commits/[^/]+$"
+
+
+def _piece(url: Column, pattern: str, group: int) -> Column:
+    # Pieces are never empty, so empty text means that the url has another form.
+    return F.nullif(F.regexp_extract(url, pattern, group), F.lit(""))
 
 
 def repo_owner(url: Column) -> Column:
     """OWNER, or null when the url does not have the commit-url form."""
-    return _piece(url, 2)
+    return _piece(url, COMMIT_URL_PATTERN, 2)
 
 
 def repo_short_name(url: Column) -> Column:
     """NAME alone; repositories of different owners with one name merge."""
-    return _piece(url, 3)
+    return _piece(url, COMMIT_URL_PATTERN, 3)
 
 
 def repo_full_name(url: Column) -> Column:
     """OWNER/NAME, or null when the url does not have the commit-url form."""
-    return F.when(
-        url.rlike(COMMIT_URL_PATTERN),
-        F.concat(F.regexp_extract(url, COMMIT_URL_PATTERN, 2), F.lit("/"),
-                 F.regexp_extract(url, COMMIT_URL_PATTERN, 3)),
-    )
+    return _piece(url, FULL_NAME_PATTERN, 1)

@@ -9,12 +9,11 @@ copies before the shuffle.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.files import file_entries, strict_extension
 from churnlab.functions.urls import COMMIT_URL_PATTERN, repo_full_name
-from churnlab.session import scratch_dir
 
 
 def distinct_commits(commits: DataFrame, *columns) -> DataFrame:
@@ -50,37 +49,40 @@ def repo_daily_health(commits: DataFrame) -> DataFrame:
 
 HEALTH_SCHEMA = (
     "repo string, n_commits bigint, n_authors bigint, additions bigint, deletions bigint, "
-    "no_stats bigint, reverts bigint, day date"
+    "no_stats bigint, reverts bigint, merge_no bigint, day date"
 )
 
 
+def stored_daily_health(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest row of every (repo, day) in the table that ``merge_repo_daily_health`` keeps."""
+    columns = ["n_commits", "n_authors", "additions", "deletions", "no_stats", "reverts"]
+    stored = spark.read.schema(HEALTH_SCHEMA).parquet(table_path)
+    newest = stored.groupBy("repo", "day").agg(F.max(F.struct("merge_no", *columns)).alias("row"))
+    return newest.select("repo", "day", *[f"row.{c}" for c in columns])
+
+
 def merge_repo_daily_health(commits: DataFrame, table_path: str) -> DataFrame:
     """Recompute the daily rows of ``commits`` and merge them by (repo, day) into ``table_path``.
 
-    The table is stored partitioned by day, and only the days of the input are
-    rewritten.  On those days other repositories keep their rows, so a rerun
-    replaces totals instead of adding to them or losing any.  Returns the
-    table as stored after the merge.
+    The table is partitioned by day and only ever grows: each merge adds its
+    rows under the next number, and the newest row of a (repo, day) counts.  A
+    rerun therefore replaces totals instead of adding to them, other
+    repositories keep their rows, and a failed merge leaves the table as it was.
+    Merges into one table must not run at the same time.
     """
     spark = commits.sparkSession
-    staged = scratch_dir(spark, "repo_daily_health")
-    repo_daily_health(commits).write.parquet(f"{staged}/fresh")
-    fresh = spark.read.parquet(f"{staged}/fresh")
     try:
-        stored = spark.read.schema(HEALTH_SCHEMA).parquet(table_path)
-        others = stored.join(fresh.select("day").distinct(), "day", "left_semi").join(fresh, ["repo", "day"], "left_anti")
-        others.select(fresh.columns).write.parquet(f"{staged}/others")
-        fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(f"{staged}/others"))
+        last = spark.read.schema(HEALTH_SCHEMA).parquet(table_path).agg(F.max("merge_no")).first()[0] or 0
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        last = 0
     # An explicit partition count keeps the write spread over the cluster's
     # shuffle width; each day is still written by exactly one task.
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = fresh.repartition(width, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    rows.partitionBy("day").parquet(table_path)
-    stored = spark.read.schema(HEALTH_SCHEMA).parquet(table_path)
-    return stored.select("repo", "day", "n_commits", "n_authors", "additions", "deletions", "no_stats", "reverts")
+    rows = repo_daily_health(commits).withColumn("merge_no", F.lit(last + 1).cast("bigint")).repartition(width, "day")
+    rows.write.mode("append").partitionBy("day").parquet(table_path)
+    return stored_daily_health(spark, table_path)
 
 
 def contributor_profiles(commits: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Generation numbers of commits: the longest parent chain back to a root.
 
 depth(c) = 0 for a commit without parents in the data, otherwise
-1 + max depth(parent).  Histories are long chains with occasional merges,
-so a round-per-level relaxation would need as many rounds as the history
-is deep.  Instead:
-
-1. every commit with exactly one known parent points at it; pointer
-   jumping (each round doubles the jump) finds, in log(chain length)
-   rounds, each commit's anchor - the nearest ancestor that is a root or a
-   merge - and the distance to it;
-2. only anchors are relaxed, one round per merge on the longest path;
+1 + max depth(parent).  Histories are long chains with occasional merges, so
+one round per level, or even per merge, would take as many rounds as the
+history is deep.  Instead:
+
+1. commits with exactly one known parent are folded into their chain, up to
+   the nearest ancestor that is a root or a merge (its anchor);
+2. every merge follows one parent, at first the latest by date, which makes
+   the anchors a forest whose depths take few rounds.  Merges with a deeper
+   parent then switch to it, until none has one;
 3. depth(c) = depth(anchor(c)) + distance(c).
+
+A merge only switches to a strictly deeper parent, so depths never shrink and
+the loop ends; then every merge follows its deepest parent.
 """
 
 from __future__ import annotations
@@ -18,78 +21,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.session import checkpoint_root
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+from churnlab.operators.links import chain_ends
+from churnlab.session import checkpointed
 
 
 def commit_ancestry_depth(commits: DataFrame) -> DataFrame:
     """One row per distinct sha: sha, depth."""
-    shas = commits.select("sha").where(F.col("sha").isNotNull()).distinct()
-    links = (
-        commits.select("sha", F.explode("parents.sha").alias("parent"))
-        .where(F.col("parent").isNotNull())
-        .distinct()
-        .join(shas.withColumnRenamed("sha", "parent"), "parent", "left_semi")
-    )
-    links = _checkpointed(links)
-    n_parents = links.groupBy("sha").agg(F.count(F.lit(1)).alias("k"), F.first("parent").alias("only"))
-    nodes = shas.join(n_parents, "sha", "left").select(
-        "sha",
-        F.when(F.col("k") == 1, F.col("only")).otherwise(F.col("sha")).alias("jump"),
-        F.when(F.col("k") == 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"),
-        F.coalesce(F.col("k"), F.lit(0)).alias("k"),
+    dates = checkpointed(commits.where("sha is not null").groupBy("sha").agg(F.min("commit.committer.date").alias("date")))
+    links = checkpointed(
+        commits.select("sha", F.explode("parents.sha").alias("parent")).distinct()
+        .join(dates.withColumnRenamed("sha", "parent"), "parent")
     )
-    nodes = _checkpointed(nodes)
-
-    # 1. Pointer jumping along single-parent chains.
-    while True:
-        hop = nodes.select(F.col("sha").alias("jump"), F.col("jump").alias("next"), F.col("dist").alias("more"))
-        moved = nodes.join(hop, "jump").select(
-            "sha",
-            F.col("next").alias("jump"),
-            (F.col("dist") + F.col("more")).alias("dist"),
-            "k",
-            (F.col("next") != F.col("jump")).alias("moving"),
-        )
-        moved = _checkpointed(moved)
-        still = moved.where("moving").limit(1).count()
-        nodes = moved.drop("moving")
-        if still == 0:
-            break
-
-    # 2. Longest-path relaxation over anchors (roots and merges).
-    anchor_of = nodes.select(F.col("sha").alias("parent"), F.col("jump").alias("src"), F.col("dist").alias("w"))
-    anchor_edges = (
-        links.join(nodes.where(F.col("k") >= 2).select("sha"), "sha", "left_semi")
-        .join(anchor_of, "parent")
-        .groupBy(F.col("sha").alias("dst"), "src")
-        .agg((F.max("w") + 1).alias("w"))
+    parents = links.groupBy("sha").agg(F.count(F.lit(1)).alias("k"), F.min("parent").alias("only"))
+    chains = chain_ends(dates.join(parents, "sha", "left").select(
+        F.col("sha").alias("node"), F.when(F.col("k") == 1, F.col("only")).alias("next"), F.lit(1).alias("step")
+    ))
+
+    merges = parents.where("k > 1").select("sha")
+    ways = checkpointed(
+        links.join(merges, "sha", "left_semi").join(chains.withColumnRenamed("node", "parent"), "parent")
+        .select(F.col("sha").alias("node"), F.col("end").alias("next"), (F.col("dist") + 1).alias("step"), "date")
     )
-    anchor_edges = _checkpointed(anchor_edges)
-    depth = nodes.where(F.col("jump") == F.col("sha")).select(F.col("sha").alias("anchor"), F.lit(0).cast("bigint").alias("depth"))
-    depth = _checkpointed(depth)
+    followed = ways.groupBy("node").agg(F.max_by(F.struct("next", "step"), F.struct("date", "step", "next")).alias("way"))
+    anchors = chains.where("node = end").select("node")
     while True:
-        offers = (
-            anchor_edges.join(depth.select(F.col("anchor").alias("src"), F.col("depth").alias("d")), "src")
-            .groupBy(F.col("dst").alias("anchor"))
-            .agg(F.max(F.col("d") + F.col("w")).alias("offer"))
-        )
-        updated = depth.join(offers, "anchor", "left").select(
-            "anchor",
-            F.greatest("depth", F.coalesce("offer", F.lit(0))).alias("depth"),
-            (F.coalesce(F.col("offer"), F.lit(0)) > F.col("depth")).alias("grew"),
+        forest = anchors.join(followed, "node", "left").select("node", "way.next", "way.step")
+        depths = chain_ends(forest).select("node", F.col("dist").alias("depth"))
+        offers = ways.join(depths.withColumnRenamed("node", "next"), "next").groupBy("node").agg(
+            F.max(F.struct((F.col("depth") + F.col("step")).alias("depth"), "next", "step")).alias("way")
         )
-        updated = _checkpointed(updated)
-        grew = updated.where("grew").limit(1).count()
-        depth = updated.drop("grew")
-        if grew == 0:
+        choices = checkpointed(offers.join(depths, "node").select("node", "way", (F.col("way.depth") > F.col("depth")).alias("deeper")))
+        if choices.where("deeper").isEmpty():
             break
+        followed = choices.select("node", F.struct("way.next", "way.step").alias("way"))
 
-    # 3. Every commit adds its distance to its anchor.
-    return nodes.join(depth.withColumnRenamed("anchor", "jump"), "jump").select(
-        "sha", (F.col("depth") + F.col("dist")).cast("bigint").alias("depth")
-    )
+    return chains.join(depths.withColumnRenamed("node", "end"), "end").select(F.col("node").alias("sha"), (F.col("depth") + F.col("dist")).alias("depth"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.ids import vertex_id
 from churnlab.functions.urls import repo_full_name
-from churnlab.session import checkpoint_root
+from churnlab.session import checkpointed
 
 DEVELOPER = "developer"
 REPOSITORY = "repository"
@@ -63,12 +63,13 @@ def export_graph(commits: DataFrame, out_dir: str) -> DataFrame:
     """Write the vertex and edge tables below ``out_dir`` and return the named edges.
 
     ``out_dir/vertices`` holds (id, name, kind) and ``out_dir/edges`` holds
-    (src, dst, relation), both parquet.  The returned DataFrame reads the
-    written tables back: one row per edge with developer, repo, src, dst.
+    (src, dst, relation), both parquet; neither may exist yet.  The returned
+    DataFrame reads the written tables back: one row per edge with developer,
+    repo, src, dst.
     """
     spark = commits.sparkSession
-    graph_vertices(commits).write.mode("overwrite").parquet(f"{out_dir}/vertices")
-    graph_edges(commits).write.mode("overwrite").parquet(f"{out_dir}/edges")
+    graph_vertices(commits).write.parquet(f"{out_dir}/vertices")
+    graph_edges(commits).write.parquet(f"{out_dir}/edges")
     vertices = spark.read.parquet(f"{out_dir}/vertices")
     edges = spark.read.parquet(f"{out_dir}/edges")
     devs = vertices.where(F.col("kind") == DEVELOPER).select(F.col("id").alias("src"), F.col("name").alias("developer"))
@@ -89,11 +90,6 @@ def _keyed_edges(commits: DataFrame) -> DataFrame:
     return e.select(dev.alias("a"), repo.alias("b"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
 
@@ -107,7 +103,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")
     ).distinct()
-    current = _checkpointed(current)
+    current = checkpointed(current)
     while True:
         # Large star: every neighbour larger than u attaches to the smallest
         # node around u.
@@ -127,7 +123,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("u", "v")
             .distinct()
         )
-        small = _checkpointed(small)
+        small = checkpointed(small)
         changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
         current = small
         if changed == 0:
@@ -180,7 +176,7 @@ def dev_repo_pagerank(
     )
     degrees = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = vertices.join(degrees.withColumnRenamed("src", "node"), "node", "left").fillna(0, subset=["deg"])
-    nodes = _checkpointed(nodes.select("node", "kind", "name", "deg"))
+    nodes = checkpointed(nodes.select("node", "kind", "name", "deg"))
     n, n_isolated = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("deg") == 0)).first()
     if n == 0:
         return nodes.select("kind", "name", F.lit(None).cast("double").alias("rank"))
@@ -191,7 +187,7 @@ def dev_repo_pagerank(
     carriers = arcs.join(degrees, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"), F.lit(False).alias("own")
     ).union(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0), F.lit(True)))
-    carriers = _checkpointed(carriers)
+    carriers = checkpointed(carriers)
     start = F.when(F.col("deg") == 0, F.lit(rho)).otherwise(F.lit(1.0 / n))
     ranks = nodes.select("node", "deg", start.alias("rank"), start.alias("old"))
     omega = 1.0
@@ -211,7 +207,7 @@ def dev_repo_pagerank(
                 (F.lit(omega) * (stepped - before) + before).alias("rank"),
                 F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
             )
-        ranks = _checkpointed(ranks)
+        ranks = checkpointed(ranks)
         delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is None or delta < tolerance / n:
             break

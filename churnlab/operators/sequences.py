@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.session import checkpointed
+
 
 def with_neighbours(
     df: DataFrame,
@@ -36,14 +38,15 @@ def with_neighbours(
     staged = df.withColumn(bucket, F.coalesce(F.to_date(F.col(time_col)), F.lit("0001-01-01").cast("date")))
     inner = Window.partitionBy(*keys, bucket).orderBy(F.col(time_col).asc_nulls_first(), F.col(tie_col))
     if prev_name:
-        staged = staged.withColumn("__lag", F.lag(time_col).over(inner))
+        staged = staged.withColumn("__lag", F.lag(F.struct(time_col)).over(inner))
     if next_name:
-        staged = staged.withColumn("__lead", F.lead(time_col).over(inner))
+        staged = staged.withColumn("__lead", F.lead(F.struct(time_col)).over(inner))
 
     # One row per (key, day): the first and last time of the bucket, and
-    # the edges of the neighbouring buckets.
+    # the edges of the neighbouring buckets.  Times are wrapped in a struct
+    # to tell a neighbour without a time from no neighbour.
     summary = staged.groupBy(*keys, bucket).agg(
-        F.min(time_col).alias("__first"), F.max(time_col).alias("__last")
+        F.struct(F.min(time_col).alias(time_col)).alias("__first"), F.struct(F.max(time_col).alias(time_col)).alias("__last")
     )
     across = Window.partitionBy(*keys).orderBy(bucket)
     summary = summary.select(
@@ -55,9 +58,9 @@ def with_neighbours(
     joined = staged.join(summary, on=[*keys, bucket], how="inner")
     out_cols = [F.col(c) for c in df.columns]
     if prev_name:
-        out_cols.append(F.coalesce(F.col("__lag"), F.col("__prev_bucket_last")).alias(prev_name))
+        out_cols.append(F.coalesce("__lag", "__prev_bucket_last")[time_col].alias(prev_name))
     if next_name:
-        out_cols.append(F.coalesce(F.col("__lead"), F.col("__next_bucket_first")).alias(next_name))
+        out_cols.append(F.coalesce("__lead", "__next_bucket_first")[time_col].alias(next_name))
     return joined.select(*out_cols)
 
 
@@ -70,16 +73,12 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "positio
     (a running count over at most one row per partition) plus its index
     inside the partition.  ``order`` must be total (no ties).
     """
-    spark = df.sparkSession
     sorted_df = (
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     )
-    from churnlab.session import checkpoint_root
-
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = checkpointed(sorted_df)
     sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     # At most one row per partition, so this small table is safe to
     # broadcast and to number in one window.
@@ -92,3 +91,29 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "positio
         F.col("__off") + F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33),
     )
     return numbered.drop("__pid", "__mid", "__off")
+
+
+def with_nearest_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], moment: str, day: str, name: str, later: bool = False) -> DataFrame:
+    """Add the event of the same keys that lies nearest before each row, or after it if ``later``.
+
+    Both tables have ``keys``, ``moment`` and ``day``, none of them null.  Moments
+    are compared strictly, and later days hold later moments.  ``events`` has the
+    event itself in column ``name``; of several at one moment the smallest counts.
+    Rows without such an event get null.  No task holds more than one day of a
+    key, beside one summary row per day.
+    """
+    keys = list(keys)
+    others = [c for c in rows.columns if c not in (*keys, moment, day)]
+    single = events.groupBy(*keys, day, moment).agg(F.struct(F.min(name).alias(name)).alias("__event"))
+    both = rows.select(*keys, day, moment, F.struct(F.lit(True).alias("__row"), *others).alias("__kept")).unionByName(single, allowMissingColumns=True)
+
+    def towards(column: str) -> Column:
+        return F.col(column).desc() if later else F.col(column).asc()
+
+    within = Window.partitionBy(*keys, day).orderBy(towards(moment), F.col("__event").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("__near", F.last("__event", ignorenulls=True).over(within)).where("__kept is not null")
+
+    outermost = (F.min if later else F.max)(F.when(F.col("__event").isNotNull(), F.struct(moment, "__event")))
+    across = Window.partitionBy(*keys).orderBy(towards(day)).rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(*keys, day).agg(outermost.alias("__edge")).select(*keys, day, F.last("__edge", ignorenulls=True).over(across)["__event"].alias("__far"))
+    return found.join(days, [*keys, day]).select(*keys, day, moment, *[F.col("__kept")[c].alias(c) for c in others], F.coalesce("__near", "__far")[name].alias(name))

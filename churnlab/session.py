@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -38,3 +38,9 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/churnlab/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, which cuts its lineage."""
+    df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -41,7 +41,8 @@ def read_patrons_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_patrons_csv(spark: SparkSession, path: str, table_path: str) -> DataFrame:
-    read_patrons_csv(spark, path).write.mode("overwrite").parquet(table_path)
+    """Write the export as the new table ``table_path`` and return it."""
+    read_patrons_csv(spark, path).write.parquet(table_path)
     return spark.read.schema(schemas.PATRONS).parquet(table_path)
 
 
@@ -75,7 +76,8 @@ def read_badges_xml(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_badges_xml(spark: SparkSession, path: str, table_path: str) -> DataFrame:
-    read_badges_xml(spark, path).write.mode("overwrite").parquet(table_path)
+    """Write the dump as the new table ``table_path`` and return it."""
+    read_badges_xml(spark, path).write.parquet(table_path)
     return spark.read.schema(schemas.BADGES).parquet(table_path)
 
 
