@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.operators.links import chain_ends
-from churnlab.session import checkpointed
+from churnlab.session import stored
 
 
 def commit_ancestry_depth(commits: DataFrame) -> DataFrame:
     """One row per distinct sha: sha, depth."""
-    dates = checkpointed(commits.where("sha is not null").groupBy("sha").agg(F.min("commit.committer.date").alias("date")))
-    links = checkpointed(
+    dates = stored(commits.where("sha is not null").groupBy("sha").agg(F.min("commit.committer.date").alias("date")))
+    links = stored(
         commits.select("sha", F.explode("parents.sha").alias("parent")).distinct()
         .join(dates.withColumnRenamed("sha", "parent"), "parent")
     )
@@ -38,7 +38,7 @@ def commit_ancestry_depth(commits: DataFrame) -> DataFrame:
     ))
 
     merges = parents.where("k > 1").select("sha")
-    ways = checkpointed(
+    ways = stored(
         links.join(merges, "sha", "left_semi").join(chains.withColumnRenamed("node", "parent"), "parent")
         .select(F.col("sha").alias("node"), F.col("end").alias("next"), (F.col("dist") + 1).alias("step"), "date")
     )
@@ -50,7 +50,7 @@ def commit_ancestry_depth(commits: DataFrame) -> DataFrame:
         offers = ways.join(depths.withColumnRenamed("node", "next"), "next").groupBy("node").agg(
             F.max(F.struct((F.col("depth") + F.col("step")).alias("depth"), "next", "step")).alias("way")
         )
-        choices = checkpointed(offers.join(depths, "node").select("node", "way", (F.col("way.depth") > F.col("depth")).alias("deeper")))
+        choices = stored(offers.join(depths, "node").select("node", "way", (F.col("way.depth") > F.col("depth")).alias("deeper")))
         if choices.where("deeper").isEmpty():
             break
         followed = choices.select("node", F.struct("way.next", "way.step").alias("way"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.session import checkpointed
+from churnlab.session import stored
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     a popular end from drawing all its chain into one join key.
     """
     at_end = F.col("next").isNull()
-    state = checkpointed(links.select(
+    state = stored(links.select(
         "node", F.coalesce("next", "node").alias("next"),
         F.when(at_end, 0).otherwise(F.col("step")).cast("bigint").alias("dist"), at_end.alias("done"),
     ))
@@ -28,5 +28,5 @@ def chain_ends(links: DataFrame) -> DataFrame:
         moved = state.where("not done").join(hops, "next").select(
             "node", F.col("further").alias("next"), (F.col("dist") + F.col("more")).alias("dist"), F.col("last").alias("done")
         )
-        state = checkpointed(state.where("done").union(moved))
+        state = stored(state.where("done").union(moved))
     return state.select("node", F.col("next").alias("end"), "dist")

@@ -44,3 +44,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, which cuts its lineage."""
     df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back.
+
+    Suits loops that join a result with itself again and again: a checkpointed
+    DataFrame passes on what the optimizer has derived about its columns, which
+    there grows with every turn.  A table starts afresh and has a known size.
+    """
+    folder = scratch_dir(df.sparkSession, "steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
