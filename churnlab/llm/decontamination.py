@@ -5,7 +5,8 @@ slots, everything else stays as lower-case words without punctuation.  Windows
 of a document's template are hash-joined with the windows of all benchmark
 items.  A window only counts if its slots are filled consistently: slots that
 hold equal values in the item must hold equal values in the document, and
-different ones different values.
+different ones different values.  Items that are too short or too full of
+numbers and names for this are looked for word for word.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _TOKEN = np.zeros(256, dtype=bool)
 for _low, _high in ((48, 58), (65, 91), (97, 123), (128, 256)):
     _TOKEN[_low:_high] = True
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
-_WINDOW_SQL = "id long, n_windows int, place int, template long, slots long, words long"
+_WINDOW_SQL = "id long, length int, place int, template long, slots long, words long"
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -85,8 +86,41 @@ def slot_patterns(words: np.ndarray, slot: np.ndarray, places: np.ndarray, size:
     return mix(pattern)
 
 
-def _windows(sizes: list[int], wanted: Broadcast | None = None):
-    """Template windows of (id, text) rows; with ``wanted``, only those that may be in that filter."""
+def sequences(words: np.ndarray, lengths: list[int], wanted: np.ndarray | None = None) -> list[np.ndarray]:
+    """Runs of words of the given ascending lengths, as rows of a window table, equal ones once.
+
+    With the filter ``wanted``, only those that may be in it; otherwise only the
+    run at the start.  A run's hash joins those of its first and its last 2**k
+    words, which together cover it, so many lengths cost little more than one.
+    """
+    found = []
+    hashes, size, heads = words, 1, None
+    for length in lengths:
+        if not 0 < length <= len(words):
+            continue
+        while 2 * size <= length:
+            hashes, size, heads = mix(np.uint64(3) * hashes[:-size] + hashes[size:]), 2 * size, None
+        if heads is None:
+            heads = np.zeros(1, dtype=np.int64) if wanted is None else np.flatnonzero(keyfilter.hits(wanted, hashes))
+        places = heads[heads + length <= len(words)]
+        whole = mix(np.uint64(3) * hashes[places] + hashes[places + length - size] + np.uint64(length))
+        whole, first = np.unique(whole, return_index=True)
+        places = places[first]
+        if wanted is not None:
+            keep = keyfilter.hits(wanted, whole)
+            whole, places = whole[keep], places[keep]
+        if len(places):
+            whole = whole.view(np.int64)
+            found.append(np.stack([np.full(len(places), length), places, whole, hashes[places].view(np.int64), whole]))
+    return found
+
+
+def _windows(sizes: list[int], lengths: list[int], wanted: Broadcast | None = None):
+    """Template windows of (id, text) rows, with length 0, and word sequences that stand for a whole item.
+
+    With ``wanted``, all that may be in that filter; otherwise those of items:
+    the whole sequence only where no template window is usable.
+    """
 
     def one(text: str | None) -> list[np.ndarray]:
         words, form, slot = template(text)
@@ -99,10 +133,12 @@ def _windows(sizes: list[int], wanted: Broadcast | None = None):
                 places = places[keyfilter.hits(wanted.value, hashes[places])]
             if len(places):
                 found.append(np.stack([
-                    np.full(len(places), len(hashes)), places, hashes[places].view(np.int64),
+                    np.zeros(len(places), np.int64), places, hashes[places].view(np.int64),
                     slot_patterns(words, slot, places, size).view(np.int64), windows(words, size)[places].view(np.int64),
                 ]))
-        return found
+        if wanted is not None:
+            return found + sequences(words, lengths, wanted.value)
+        return found or sequences(words, [len(words)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,16 +164,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     doc_id, item_id, the share of the item's windows found, and ``verbatim``,
     whether all of them have the item's own words.  An item of fewer than
     WINDOW tokens is one window.  Windows with fewer than MIN_WORDS plain words
-    say too little and are left out, so items made only of such are never
-    found.  Null texts and rows without an id hold nothing.
+    say too little and are left out; an item made only of such is found where
+    all its words follow each other, whatever its length.  Null texts, rows
+    without an id and items without a word hold nothing.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    items = items.mapInArrow(_windows([]), _WINDOW_SQL).distinct()
+    items = items.mapInArrow(_windows([], []), _WINDOW_SQL).distinct()
     counted = items.join(items.groupBy("id").agg(F.count(F.lit(1)).alias("usable")), "id")
     short = [WINDOW - 1 - i for i in range(WINDOW - MIN_WORDS)]
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = texts.mapInArrow(_windows([WINDOW, *short], keyfilter.build(items, "template")), _WINDOW_SQL)
+    lengths = sorted(r.length for r in items.where("length > 0").select("length").distinct().collect())
+    wanted = keyfilter.build(items.select(F.explode(F.array("template", "slots")).alias("key")), "key")
+    found = texts.mapInArrow(_windows([WINDOW, *short], lengths, wanted), _WINDOW_SQL)
     item = counted.select(
         F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "slots", "usable",
         F.col("words").alias("item_words"),

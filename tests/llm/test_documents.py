@@ -107,6 +107,18 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert kept == texts.keys() - {40, 41}
 
 
+def test_short_and_number_items_are_found_word_for_word(spark):
+    numbers = " ".join(str(7 * k) for k in range(21))
+    texts = {1: "What is the capital of France?", 2: "Compute 12 * 7 + 5 - 3.", 3: numbers, 4: "x x", 5: "x x x", 6: "?"}
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    docs = odd_texts() | {
+        40: f"{prose(1, 50)} what is the capital of france {prose(2, 9)}", 41: "What is the capital of Spain? Compute 12 * 7 + 5 - 4.",
+        42: f"Compute 12 * 7 + 5 - 3. {numbers} 1", 43: numbers[:-3], 44: "so x x it is",
+    }
+    got = {(r.doc_id, r.item_id, r.share, r.verbatim) for r in decontamination.leaks(documents(spark, docs), items).collect()}
+    assert got == {(40, 1, 1.0, True), (42, 2, 1.0, True), (42, 3, 1.0, True), (44, 4, 1.0, True)}
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark):
     texts = odd_texts() | {i: prose(i, 40 * i) for i in range(50, 80)}
     rows = documents(spark, texts)
