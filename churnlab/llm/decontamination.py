@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm import keyfilter
@@ -26,6 +26,8 @@ from churnlab.llm.wordhash import mix, range_hashes, text_bytes, windows, word_r
 WINDOW, MIN_WORDS = 8, 5
 #: Share of an item's windows that a document must hold to leak it.
 SHARE = 0.3
+#: So many usable windows of an item in a row leak it too, however long it is.
+RUN = 16
 
 #: Measures that follow numbers and may be exchanged with them.
 UNITS = (
@@ -160,9 +162,10 @@ def _windows(sizes: list[int], lengths: list[int], wanted: Broadcast | None = No
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """The benchmark items that documents hold, word for word or with other numbers, names and units.
 
-    Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text).  Returns
-    doc_id, item_id, the share of the item's windows found, and ``verbatim``,
-    whether all of them have the item's own words.  An item of fewer than
+    Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text).  A
+    document leaks an item when it holds ``share`` of its windows, or RUN of them
+    in a row.  Returns doc_id, item_id, the share of the item's windows found, and
+    ``verbatim``, whether all of them have the item's own words.  An item of fewer than
     WINDOW tokens is one window.  Windows with fewer than MIN_WORDS plain words
     say too little and are left out; an item made only of such is found where
     all its words follow each other, whatever its length.  Null texts, rows
@@ -171,24 +174,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     items = items.mapInArrow(_windows([], []), _WINDOW_SQL).distinct()
-    counted = items.join(items.groupBy("id").agg(F.count(F.lit(1)).alias("usable")), "id")
+    own = Window.partitionBy("id")
+    counted = items.withColumn("usable", F.count(F.lit(1)).over(own)).withColumn("number", F.dense_rank().over(own.orderBy("place")))
     short = [WINDOW - 1 - i for i in range(WINDOW - MIN_WORDS)]
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     lengths = sorted(r.length for r in items.where("length > 0").select("length").distinct().collect())
     wanted = keyfilter.build(items.select(F.explode(F.array("template", "slots")).alias("key")), "key")
     found = texts.mapInArrow(_windows([WINDOW, *short], lengths, wanted), _WINDOW_SQL)
     item = counted.select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "slots", "usable",
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "slots", "usable", "number",
         F.col("words").alias("item_words"),
     )
+    aligned = Window.partitionBy("id", "item_id", F.col("place") - F.col("item_place")).orderBy("number")
+    in_a_row = F.size(F.collect_set("number").over(aligned.rangeBetween(1 - RUN, 0))) == RUN
     return (
         found.join(item, ["template", "slots"])
+        .withColumn("run", in_a_row)
         .groupBy(F.col("id").alias("doc_id"), "item_id", "usable", "item_place")
-        .agg(F.max(F.col("words") == F.col("item_words")).alias("same"))
+        .agg(F.max(F.col("words") == F.col("item_words")).alias("same"), F.max("run").alias("run"))
         .groupBy("doc_id", "item_id", "usable")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("same").alias("verbatim"))
-        .select("doc_id", "item_id", (F.col("n") / F.col("usable")).alias("share"), "verbatim")
-        .where(F.col("share") >= share)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("same").alias("verbatim"), F.max("run").alias("run"))
+        .withColumn("share", F.col("n") / F.col("usable"))
+        .where((F.col("share") >= share) | F.col("run"))
+        .select("doc_id", "item_id", "share", "verbatim")
     )
 
 

@@ -119,6 +119,15 @@ def test_short_and_number_items_are_found_word_for_word(spark):
     assert got == {(40, 1, 1.0, True), (42, 2, 1.0, True), (42, 3, 1.0, True), (44, 4, 1.0, True)}
 
 
+def test_long_passage_of_a_longer_item_is_found(spark):
+    words = prose(60, 200).split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    scattered = " ".join(" ".join(words[k : k + 12]) + " " + prose(k, 5) for k in range(0, 100, 20))
+    docs = {40: f"{prose(61, 30)} {' '.join(words[70:120])} {prose(62, 30)}", 41: " ".join(words[:20]), 42: scattered}
+    got = [(r.doc_id, r.item_id, round(r.share * 193), r.verbatim) for r in decontamination.leaks(documents(spark, docs), items).collect()]
+    assert got == [(40, 1, 43, True)]
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark):
     texts = odd_texts() | {i: prose(i, 40 * i) for i in range(50, 80)}
     rows = documents(spark, texts)
