@@ -2,8 +2,9 @@
 
 A gear rolling hash over the last 16 bytes decides before which words a text
 is cut, so the cuts depend on the words around them alone: text inserted
-anywhere moves no cut beyond its neighbourhood.  Equal chunks have equal
-digests, and each chunk's first occurrence is the one to keep.
+anywhere moves no cut beyond its neighbourhood.  Neighbouring chunks are
+digested together as stretches long enough for a passage, so that common
+phrases from many documents do not add up to one.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm import keyfilter
-from churnlab.llm.wordhash import code_points, range_hashes, text_bytes, word_ranges
+from churnlab.llm.wordhash import code_points, mix, range_hashes, text_bytes, word_ranges
 from churnlab.session import scratch_dir
 
 #: Mean words in a chunk.  A repeated passage loses about one chunk at either end.
 CHUNK_WORDS = 4
-#: Shortest run of repeated chunks that counts as a passage.
+#: Fewest words that one earlier document must hold in a row.
 PASSAGE_WORDS = 14
-#: Chunks gathered before a task hands them on.
+#: Stretches gathered before a task hands them on.
 BATCH = 200_000
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
-_CHUNK_SQL = "doc_id long, digest long, first_word int, next_word int, start long, end long"
+_STRETCH_SQL = "doc_id long, digest long, first_word int, next_word int, start long, end long"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -56,8 +57,31 @@ def chunks(text: str | None, chunk_words: int = CHUNK_WORDS) -> dict[str, np.nda
     }
 
 
-def _chunk_table(docs: DataFrame, chunk_words: int, columns: str, wanted: Broadcast | None = None) -> DataFrame:
-    """The columns (DDL, doc_id first) of all chunks of ``docs``, or of those that may be in the filter ``wanted``."""
+def stretches(text: str | None, passage_words: int = PASSAGE_WORDS, chunk_words: int = CHUNK_WORDS) -> dict[str, np.ndarray]:
+    """The fields of ``chunks`` for the shortest runs of chunks of at least ``passage_words`` words.
+
+    There is one from every chunk onwards and one from every chunk backwards,
+    so those inside a longer run of chunks cover it from end to end.
+    """
+    parts = chunks(text, chunk_words)
+    n = len(parts["digest"])
+    each = np.arange(n)
+    to = np.searchsorted(parts["next_word"], parts["first_word"] + passage_words)
+    since = np.searchsorted(parts["first_word"], parts["next_word"] - passage_words, side="right") - 1
+    pairs = np.unique(np.concatenate((each[to < n] * n + to[to < n], since[since >= 0] * n + each[since >= 0])))
+    a, b = pairs // max(n, 1), pairs % max(n, 1)
+    digest = np.zeros(len(a), dtype=np.uint64)
+    for step in range(int((b - a).max()) + 1 if len(a) else 0):
+        inside = a + step <= b
+        digest[inside] = mix(np.uint64(3) * digest[inside] + parts["digest"].view(np.uint64)[a[inside] + step])
+    return {
+        "digest": digest.view(np.int64), "first_word": parts["first_word"][a], "next_word": parts["next_word"][b],
+        "start": parts["start"][a], "end": parts["end"][b],
+    }
+
+
+def _stretch_table(docs: DataFrame, passage_words: int, chunk_words: int, columns: str, wanted: Broadcast | None = None) -> DataFrame:
+    """The columns (DDL, doc_id first) of all stretches of ``docs``, or of those that may be in the filter ``wanted``."""
     names = [field.split()[0] for field in columns.split(", ")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +89,7 @@ def _chunk_table(docs: DataFrame, chunk_words: int, columns: str, wanted: Broadc
         n_held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = chunks(text.as_py(), chunk_words)
+                found = stretches(text.as_py(), passage_words, chunk_words)
                 found["doc_id"] = np.full(len(found["digest"]), doc_id, dtype=np.int64)
                 if wanted is not None:
                     keep = keyfilter.hits(wanted.value, found["digest"])
@@ -92,37 +116,38 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, chunk
 
     Returns one row per passage: doc_id, start and end in code points (end
     exclusive), n_words, and first_id, the smallest doc_id that holds the
-    passage's first chunk.  The first document itself has no row for it, nor
+    passage's first stretch.  Stretches of at least ``passage_words`` words that
+    each stand whole in one earlier document form one passage where they meet.  The first document itself has no row for it, nor
     have repeats inside one document.  Exact copies are passages from end to
     end.  Null and empty texts and rows without a doc_id hold none; equal rows
     count once.
 
     The texts are read twice: first for the digests alone, then for the few
-    chunks whose digest several documents share.
+    stretches whose digest several documents share.
     """
     shared = (
-        _chunk_table(docs, chunk_words, "doc_id long, digest long")
+        _stretch_table(docs, passage_words, chunk_words, "doc_id long, digest long")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
         .select("digest", "first_id")
     )
-    folder = scratch_dir(docs.sparkSession, "chunks")
+    folder = scratch_dir(docs.sparkSession, "stretches")
     shared.write.parquet(folder)
     firsts = docs.sparkSession.read.parquet(folder)
-    rows = _chunk_table(docs, chunk_words, _CHUNK_SQL, keyfilter.build(firsts, "digest"))
+    rows = _stretch_table(docs, passage_words, chunk_words, _STRETCH_SQL, keyfilter.build(firsts, "digest"))
     later = rows.join(firsts, "digest").where("first_id < doc_id").dropDuplicates(["doc_id", "first_word", "digest"])
-    by_place = Window.partitionBy("doc_id").orderBy("first_word")
-    starts_run = F.coalesce(F.lag("next_word").over(by_place) != F.col("first_word"), F.lit(True))
+    by_place = Window.partitionBy("doc_id").orderBy("first_word", "next_word", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.max("next_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    starts_run = F.coalesce(reached < F.col("first_word"), F.lit(True))
     runs = later.withColumn("new_run", starts_run.cast("int")).withColumn("run", F.sum("new_run").over(by_place))
     return (
         runs.groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"), F.max("end").alias("end"),
-            F.sum(F.col("next_word") - F.col("first_word")).alias("n_words"),
-            F.min_by("first_id", "first_word").alias("first_id"),
+            (F.max("next_word") - F.min("first_word")).cast("long").alias("n_words"),
+            F.min_by("first_id", F.struct("first_word", "next_word")).alias("first_id"),
         )
-        .where(F.col("n_words") >= passage_words)
         .drop("run")
     )
 

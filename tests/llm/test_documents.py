@@ -95,6 +95,14 @@ def test_repeated_passages_survive_insertions(spark):
     assert len(texts[31]) - len(cut[31]) == sum(r.end - r.start for r in by_doc[31])
 
 
+def test_phrases_of_many_documents_are_no_passage(spark):
+    words = prose(70, 60).split()
+    texts = {k: f"{prose(100 + k, 5)} {' '.join(words[k : k + 12])} {prose(200 + k, 5)}" for k in range(49)}
+    texts |= {90: " ".join(words), 91: f"{prose(71, 9)} {' '.join(words)}"}
+    found = repeats.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.first_id) for r in found] == [(91, 90)] and texts[91].endswith(texts[91][found[0].start : found[0].end])
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     question = "Tom has 3 red apples and buys 3 more at the market for 5 dollars before he walks home with them."
     same_form = "Ann has 8 red apples and buys 8 more at the market for 2 euros before he walks home with them."
