@@ -49,13 +49,18 @@ COMPLEMENTS = {
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The parts (row and the fields of a span) that stand with their complements in one scope.
 
-    Documents are cut into stretches as long as a scope, and each part meets
-    the parts of its own and the two neighbouring stretches, so a long document
-    costs no more per part than a short one.
+    Documents are cut into stretches as long as a scope.  A part stands in all
+    stretches that it touches and meets the parts in those that its scope
+    touches, so a long document costs no more per part than a short one.
     """
-    stretch = F.floor(F.col("start") / scope)
-    weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-    near = parts.select("row", stretch.alias("stretch"), F.col("kind").alias("other"), F.col("start").alias("a"), F.col("end").alias("b"))
+
+    def touched(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / scope), F.floor(end / scope))).alias("stretch")
+
+    weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).select("*", touched(F.col("start") - scope, F.col("end") + scope))
+    near = parts.select(
+        "row", touched(F.col("start"), F.col("end")), F.col("kind").alias("other"), F.col("start").alias("a"), F.col("end").alias("b")
+    )
     joined = weak.join(near, ["row", "stretch"]).where((F.col("a") <= F.col("end") + scope) & (F.col("start") <= F.col("b") + scope))
     around = joined.groupBy("row", "kind", "start", "end", "text", "before").agg(F.collect_set("other").alias("others"))
     complete = [

@@ -181,6 +181,16 @@ def test_weak_parts_need_their_complements(spark):
     assert all(clean[i] == texts[i] for i in odd_texts())
 
 
+def test_parts_meet_wherever_they_stand(spark):
+    # Made-up credentials.
+    key = "aB3" * 13 + "x"
+    texts = {k: f"{'.' * k} login: robot{' ' * 390}{key}" for k in range(0, 900, 60)}
+    texts |= {1000: f"token={'x1' * 450} login: robot at db://host/a", 1001: f"login: robot{' ' * 401}{key}"}
+    got = {r.doc_id: [s.kind for s in r.linked] for r in secrets.find(documents(spark, texts)).collect()}
+    assert got.pop(1000) == ["account", "endpoint"] and got.pop(1001) == []
+    assert set(map(tuple, got.values())) == {("bare",)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, {})
     items = spark.createDataFrame([], "item_id long, text string")
