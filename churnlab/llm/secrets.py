@@ -27,12 +27,21 @@ KINDS = {
     "hex": Pattern("[0-9a-f]{32,}+"),
 }
 
-_B64 = "A-Za-z0-9/+"
+_KEY = "A-Za-z0-9/+_-"
+_CHANGE = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
+
+
+def _random(hit: Column) -> Column:
+    """Digits and letters of both cases that change often, unlike in names and paths; keys of 40 characters need no more than these."""
+    mixed = F.regexp(hit, F.lit("[0-9]")) & F.regexp(hit, F.lit("[a-z]")) & F.regexp(hit, F.lit("[A-Z]"))
+    return mixed & ((F.length(hit) == 40) | (4 * F.regexp_count(hit, F.lit(_CHANGE)) >= F.length(hit)))
+
+
 #: Parts that need company.
 PARTS = {
     "bare": Pattern(
-        rf"(?<![{_B64}])[{_B64}]{{40}}(?![{_B64}=])",
-        lambda hit: F.regexp(hit, F.lit("[0-9]")) & F.regexp(hit, F.lit("[a-z]")) & F.regexp(hit, F.lit("[A-Z]")),
+        rf"(?<![{_KEY}])[{_KEY}]{{20,}}+={{0,2}}+(?![={_KEY}])",
+        _random,
     ),
     "account": Pattern(r"""(?<![A-Za-z])(?i:username|user|login|client_id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+"""),
     "endpoint": Pattern(r"(?<![A-Za-z])[a-z]{2,12}://[A-Za-z0-9._:/-]+"),

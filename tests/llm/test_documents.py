@@ -191,6 +191,16 @@ def test_parts_meet_wherever_they_stand(spark):
     assert set(map(tuple, got.values())) == {("bare",)}
 
 
+def test_random_keys_of_any_length_are_parts(spark):
+    # Made-up credentials.
+    pick = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"
+    keys = {n: "".join(pick.choice(letters) for _ in range(n - 3)) + end for n, end in ((24, "aZ4"), (44, "k9="), (64, "Q7x"), (88, "3=="))}
+    texts = {n: f"login: robot and then {key}" for n, key in keys.items()} | {1: "login: robot in /home/Robot/Documents/Report2/final"}
+    got = {r.doc_id: [s.text for s in r.linked] for r in secrets.find(documents(spark, texts)).collect()}
+    assert got == {n: [key] for n, key in keys.items()} | {1: []}
+
+
 def test_empty_tables(spark):
     none = documents(spark, {})
     items = spark.createDataFrame([], "item_id long, text string")
