@@ -45,7 +45,25 @@ FORMS = {
 }
 
 _CODE = r"A-Za-z0-9@._/:#()+-"
-_OTHER = Pattern(rf"(?<![{_CODE}])[A-Za-z@._/:#()+-]*+[0-9][{_CODE}]*+")
+_GROUP = r"[0-9(][0-9()./-]*+"
+#: What may be a value of some kind: single tokens with a digit, digit groups
+#: joined by spaces, and addresses without digits.
+_OTHERS = {
+    "other": Pattern(rf"(?<![{_CODE}])[A-Za-z@._/:#()+-]*+[0-9][{_CODE}]*+"),
+    "groups": Pattern(
+        rf"(?<![{_CODE}]){_GROUP}(?:\x20{_GROUP}(?![{_CODE}]))++",
+        lambda hit: F.regexp(_trimmed(hit), F.lit(FORMS["card"])) | F.regexp(_trimmed(hit), F.lit(FORMS["phone"])),
+    ),
+    "address": Pattern(
+        rf"(?<![{_CODE}])(?:[A-Za-z._/:#()+-]++@[A-Za-z._/:#()+-]++|[a-fA-F]*+(?:[.:][a-fA-F]*+){{3,7}}+)(?![{_CODE}])",
+        lambda hit: F.regexp(hit, F.lit("[A-Za-z]")),
+    ),
+}
+
+
+def _trimmed(hit: Column) -> Column:
+    """A value without the punctuation that follows it."""
+    return F.rtrim(hit, F.lit(".-/:("))
 
 
 def reliable_patterns(mentions: DataFrame, support: int = SUPPORT, score: float = SCORE, turns: int = TURNS) -> DataFrame:
@@ -80,15 +98,16 @@ def find(docs: DataFrame) -> DataFrame:
     the others.  Null and empty texts have none.
     """
     folder = scratch_dir(docs.sparkSession, "personal")
-    spans = with_spans(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), KINDS | {"other": _OTHER})
-    spans.select("row", "doc_id", *KINDS, "other").write.parquet(folder)
+    spans = with_spans(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), KINDS | _OTHERS)
+    spans.select("row", "doc_id", *KINDS, F.concat(*_OTHERS).alias("other")).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
 
     mentions = clear_of(rows.select("row", F.explode(F.concat(*KINDS, "other")).alias("m")).select("row", "m.*"), list(KINDS))
-    known = F.col("kind") != "other"
+    mentions = clear_of(mentions, ["groups"])
+    known = F.col("kind").isin(*KINDS)
     mentions = mentions.select(
         "row", "start", F.when(known, F.col("kind")).alias("kind"),
-        F.lower(F.when(known, F.col("text")).otherwise(F.rtrim("text", F.lit(".-/:(")))).alias("value"),
+        F.lower(F.when(known, F.col("text")).otherwise(_trimmed(F.col("text")))).alias("value"),
         F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"),
     )
     patterns = reliable_patterns(mentions.select("pattern", "value", "kind"))

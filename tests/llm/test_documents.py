@@ -169,6 +169,15 @@ def test_personal_data_found_by_form_and_by_context(spark):
     assert got[10].learned == [] and len(got) == len(texts)
 
 
+def test_values_with_spaces_and_bare_addresses_are_learned(spark):
+    # Made-up contact data.
+    texts = {i: f"please call +1 555 010 {1000 + i} or write to anna{i}@mail.example or charge card 4111 1111 1111 1111" for i in range(40)}
+    texts |= {90: "Please call 020 7946 0958, or write to jane@intranet.", 91: "Please call (020) 7946 0958 5pm"}
+    got = {r.doc_id: [(s.kind, s.text) for s in r.learned] for r in personal.find(documents(spark, texts)).collect()}
+    assert got[90] == [("email", "jane@intranet"), ("phone", "020 7946 0958")]
+    assert got[91] == [("phone", "(020) 7946 0958")]
+
+
 def test_weak_parts_need_their_complements(spark):
     # Made-up credentials.
     key = "aB3" * 13 + "x"
