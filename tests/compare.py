@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "commits", "commit_geo", "patrons", "badges", "catalogue_lines", "book_texts", "exam_results",
     "course_members", "players", "number_lists", "int_ranges", "file_renames",
+    "documents", "embeddings",
 ]
 
 
