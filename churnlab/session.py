@@ -56,3 +56,10 @@ def stored(df: DataFrame) -> DataFrame:
     folder = scratch_dir(df.sparkSession, "steps")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``, on any file system Spark reaches; none if it does not exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(place)] if system.exists(place) else []

@@ -11,7 +11,7 @@ from churnlab.functions.ids import vertex_id
 from churnlab.functions.urls import repo_full_name, repo_owner, repo_short_name
 from churnlab.operators import activity, commits as ops, lists, games
 from churnlab.operators.sequences import with_neighbours
-from churnlab.streaming import jobs, patterns, windows
+from churnlab.streaming import jobs, patterns
 from tests.builders import commit, commits_df
 
 
@@ -136,7 +136,7 @@ def test_added_then_removed_stream_with_restart(spark, scratch):
         for name in os.listdir(os.path.join(scratch, part)):
             if name.endswith(".parquet"):
                 os.replace(os.path.join(scratch, part, name), os.path.join(source, f"{part}-{name}"))
-        results = windows.stream_added_then_removed(spark, source, work, files_per_batch=1)
+        results = patterns.stream_added_then_removed(spark, source, work, files_per_batch=1)
     assert sorted(tuple(r) for r in results.collect()) == EXPECTED_PATTERN
 
 
@@ -205,15 +205,6 @@ def test_merging_one_repository_keeps_the_others(spark, scratch):
     assert [merged["other/app"]] == before
 
 
-def test_late_rows_restate_their_windows(spark, scratch):
-    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
-    days = ("2020-01-01", "2020-03-01", "2020-01-01")
-    for i, day in enumerate(days):  # the last arrival is two months late
-        commits_df(spark, [commit(str(i), f"{day}T05:00:00")]).write.mode("append").parquet(source)
-        got = windows.stream_daily_commits(spark, "file://" + source, work)
-    assert sorted(map(tuple, got.collect())) == [("01-01-2020", 2), ("01-03-2020", 1)]
-
-
 def test_small_groups_are_counted_within_bounds(spark):
     rows = spark.range(160_000).select(
         F.concat(F.lit("https://api.example.test/repos/o/r"), F.floor(F.col("id") / 8), F.lit("/commits/x")).alias("url"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import ancestry, history, people
 from churnlab.plans import history as plans
-from churnlab.streaming.reconcile import run_reconciliation
+from churnlab.streaming.reconcile import Tables, run_reconciliation
 from churnlab.streaming.sources import commit_stream
 from tests.builders import commit, commits_df
 from tests.compare import assert_same_rows, duck, norm, rows_of_duck, rows_of_spark
@@ -194,5 +194,5 @@ def test_late_records_restate_closed_days(spark, data_root, scratch, delay_days)
         if k in (2, 5):  # the job stops in between and resumes
             got = run_reconciliation(commit_stream(spark, source, 1), f"{scratch}/job", f"{delay_days} days")
     assert_same_rows(rows_of_spark(got), [(repo, norm(day), *row) for (repo, day), row in want.items()])
-    reported = spark.read.parquet(f"{scratch}/job/reported").select("repo", "day")
+    reported = Tables(spark, f"{scratch}/job").reported.read().select("repo", "day")
     assert reported.count() == reported.distinct().count() > 0
