@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlab import schemas
 from churnlab.session import prepare
+from churnlab.sources.binding import bind
 
 
 def read_commits_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -25,6 +26,17 @@ def read_commits_json(spark: SparkSession, path: str, multi_line: bool = False)
     )
 
 
+def read_commits_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Commit records from JSON whose fields vary in order, number or type, bound to the commits schema.
+
+    The schema is first inferred, which reads the files once more than
+    ``read_commits_json`` does.
+    """
+    prepare(spark)
+    inferred = spark.read.option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST").json(path)
+    return bind(inferred, schemas.COMMITS)
+
+
 def read_patrons_csv(spark: SparkSession, path: str) -> DataFrame:
     """Patron CSV export with a header line; empty fields become null, spaces are kept."""
     prepare(spark)
