@@ -5,8 +5,8 @@ slots, everything else stays as lower-case words without punctuation.  Windows
 of a document's template are hash-joined with the windows of all benchmark
 items.  A window only counts if its slots are filled consistently: slots that
 hold equal values in the item must hold equal values in the document, and
-different ones different values.  Items that are too short or too full of
-numbers and names for this are looked for word for word.
+different ones different values.  Windows of little but numbers and names say
+too little as templates and count where they recur word for word.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from churnlab.llm.wordhash import mix, range_hashes, text_bytes, windows, word_r
 
 #: Template tokens in a window, and how many of them must be plain words.
 WINDOW, MIN_WORDS = 8, 5
-#: Share of an item's windows that a document must hold to leak it.
+#: Items of fewer tokens are too short to tell from ordinary text.
+MIN_ITEM = 5
+#: Share of all windows of an item that a document must hold to leak it.
 SHARE = 0.3
-#: So many usable windows of an item in a row leak it too, however long it is.
+#: So many windows of an item in a row leak it too, however long it is.
 RUN = 16
 
 #: Measures that follow numbers and may be exchanged with them.
@@ -40,6 +42,8 @@ _TOKEN = np.zeros(256, dtype=bool)
 for _low, _high in ((48, 58), (65, 91), (97, 123), (128, 256)):
     _TOKEN[_low:_high] = True
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
+#: Sets the keys of windows compared word for word apart from templates.
+_LITERAL = np.uint64(17)
 _WINDOW_SQL = "id long, length int, place int, template long, slots long, words long"
 
 
@@ -118,26 +122,37 @@ def sequences(words: np.ndarray, lengths: list[int], wanted: np.ndarray | None =
 
 
 def _windows(sizes: list[int], lengths: list[int], wanted: Broadcast | None = None):
-    """Template windows of (id, text) rows, with length 0, and word sequences that stand for a whole item.
+    """Windows of (id, text) rows, with length 0, and word sequences that stand for a whole item.
 
+    A window with fewer than MIN_WORDS plain words has its words for a template.
     With ``wanted``, all that may be in that filter; otherwise those of items:
-    the whole sequence only where no template window is usable.
+    the whole sequence only where every window has so few plain words.
     """
 
+    def rows(places: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        return np.stack([np.zeros(len(places), np.int64), places, *(key.view(np.int64) for key in keys)])
+
     def one(text: str | None) -> list[np.ndarray]:
         words, form, slot = template(text)
+        if wanted is None and len(words) < MIN_ITEM:
+            return []
         plain = np.concatenate(([0], np.cumsum(~slot)))
         found = []
         for size in sizes if wanted is not None else [min(WINDOW, len(words))]:
-            hashes = windows(form, size) if size else form
-            places = np.flatnonzero(plain[size:][: len(hashes)] - plain[: len(hashes)] >= MIN_WORDS)
+            hashes, literal = windows(form, size), windows(words, size)
+            telling = plain[size:][: len(hashes)] - plain[: len(hashes)] >= MIN_WORDS
+            places, rest = np.flatnonzero(telling), np.flatnonzero(~telling) if size == WINDOW else np.empty(0, np.int64)
+            if wanted is None and not len(places):
+                break
+            literals = mix(literal[rest] + _LITERAL)
             if wanted is not None:
                 places = places[keyfilter.hits(wanted.value, hashes[places])]
+                known = keyfilter.hits(wanted.value, literals)
+                rest, literals = rest[known], literals[known]
             if len(places):
-                found.append(np.stack([
-                    np.zeros(len(places), np.int64), places, hashes[places].view(np.int64),
-                    slot_patterns(words, slot, places, size).view(np.int64), windows(words, size)[places].view(np.int64),
-                ]))
+                found.append(rows(places, hashes[places], slot_patterns(words, slot, places, size), literal[places]))
+            if len(rest):
+                found.append(rows(rest, literals, literals, literal[rest]))
         if wanted is not None:
             return found + sequences(words, lengths, wanted.value)
         return found or sequences(words, [len(words)])
@@ -163,26 +178,26 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     """The benchmark items that documents hold, word for word or with other numbers, names and units.
 
     Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text).  A
-    document leaks an item when it holds ``share`` of its windows, or RUN of them
-    in a row.  Returns doc_id, item_id, the share of the item's windows found, and
-    ``verbatim``, whether all of them have the item's own words.  An item of fewer than
-    WINDOW tokens is one window.  Windows with fewer than MIN_WORDS plain words
-    say too little and are left out; an item made only of such is found where
-    all its words follow each other, whatever its length.  Null texts, rows
+    document leaks an item when it holds ``share`` of all its windows, or RUN of
+    them in a row.  Returns doc_id, item_id, the share found, and ``verbatim``,
+    whether all windows found have the item's own words.  An item of fewer than
+    WINDOW tokens is one window.  An item whose windows all have fewer than
+    MIN_WORDS plain words is found where all its words follow each other.
+    Items of fewer than MIN_ITEM tokens are not looked for.  Null texts, rows
     without an id and items without a word hold nothing.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     items = items.mapInArrow(_windows([], []), _WINDOW_SQL).distinct()
     own = Window.partitionBy("id")
-    counted = items.withColumn("usable", F.count(F.lit(1)).over(own)).withColumn("number", F.dense_rank().over(own.orderBy("place")))
+    counted = items.withColumn("total", F.count(F.lit(1)).over(own)).withColumn("number", F.dense_rank().over(own.orderBy("place")))
     short = [WINDOW - 1 - i for i in range(WINDOW - MIN_WORDS)]
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     lengths = sorted(r.length for r in items.where("length > 0").select("length").distinct().collect())
     wanted = keyfilter.build(items.select(F.explode(F.array("template", "slots")).alias("key")), "key")
     found = texts.mapInArrow(_windows([WINDOW, *short], lengths, wanted), _WINDOW_SQL)
     item = counted.select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "slots", "usable", "number",
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "template", "slots", "total", "number",
         F.col("words").alias("item_words"),
     )
     aligned = Window.partitionBy("id", "item_id", F.col("place") - F.col("item_place")).orderBy("number")
@@ -190,11 +205,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     return (
         found.join(item, ["template", "slots"])
         .withColumn("run", in_a_row)
-        .groupBy(F.col("id").alias("doc_id"), "item_id", "usable", "item_place")
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "total", "item_place")
         .agg(F.max(F.col("words") == F.col("item_words")).alias("same"), F.max("run").alias("run"))
-        .groupBy("doc_id", "item_id", "usable")
+        .groupBy("doc_id", "item_id", "total")
         .agg(F.count(F.lit(1)).alias("n"), F.min("same").alias("verbatim"), F.max("run").alias("run"))
-        .withColumn("share", F.col("n") / F.col("usable"))
+        .withColumn("share", F.col("n") / F.col("total"))
         .where((F.col("share") >= share) | F.col("run"))
         .select("doc_id", "item_id", "share", "verbatim")
     )

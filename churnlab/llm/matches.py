@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,text:string,before:string>>"
 
-#: Characters before a match that its span keeps.
+#: Characters before a match that its span keeps; longer strings are no words to learn from.
 REACH = 60
 #: Matches located together, so that appending to an array stays cheap in texts with very many.
 BLOCK = 256

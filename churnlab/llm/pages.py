@@ -8,7 +8,7 @@ agree; Viterbi decoding finds the likeliest sequence of labels.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -35,9 +35,28 @@ LEXICON = frozenset(
 )
 
 
+class Context(NamedTuple):
+    """What the ancestors of a block say: all their tags and names, and the innermost of each sort."""
+
+    seen: frozenset[str] = frozenset()
+    tag: str = ""
+    sections: tuple[str, ...] = ()
+    last: tuple[str, ...] = ()
+
+    def within(self, tag: str, names: str) -> "Context":
+        """The context inside one more element; repeated tags and names cost nothing."""
+        words = tuple(re.findall(r"[a-z]{2,20}", names))
+        new = {f"in:{tag}", *(f"name:{word}" for word in words)}
+        seen = self.seen if new <= self.seen else self.seen | new
+        return Context(seen, tag, (*self.sections, tag)[-2:] if tag in SECTIONS else self.sections, words if names else self.last)
+
+    def features(self) -> list[str]:
+        return [*self.seen, f"tag:{self.tag}", f"section:{'>'.join(self.sections)}", *{f"last:{word}" for word in self.last}]
+
+
 class Block(NamedTuple):
     text: str
-    context: tuple[tuple[str, str], ...]
+    context: Context
     linked: int
 
 
@@ -46,7 +65,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, Context]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.silent = self.links = self.linked = 0
         self.text: list[str] = []
         self.blocks: list[Block] = []
@@ -58,11 +78,15 @@ class _Blocks(HTMLParser):
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append(Block(text, tuple(x for x in self.open if x[0] not in INLINE), self.linked))
+                self.blocks.append(Block(text, self.around(), self.linked))
             self.text, self.linked = [], 0
 
+    def around(self) -> Context:
+        return self.open[-1][1] if self.open else Context()
+
     def leave(self, depth: int) -> None:
         for tag, _ in self.open[depth:]:
+            self.depths[tag].pop()
             self.silent -= tag in SILENT
             self.links -= tag == "a"
         del self.open[depth:]
@@ -74,23 +98,21 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.border()
-            tags = [x for x, _ in self.open]
             if tag == "body":
                 self.leave(0)
-            elif "p" in tags:
-                self.leave(tags.index("p"))
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs and tag not in INLINE else ""
-        self.open.append((tag, names))
+            elif self.depths["p"]:
+                self.leave(self.depths["p"][0])
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
+        self.depths[tag].append(len(self.open))
+        self.open.append((tag, self.around() if tag in INLINE else self.around().within(tag, names)))
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.border()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.leave(depth)
-                return
+        if self.depths.get(tag):
+            self.leave(self.depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -111,19 +133,6 @@ def leaf_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-@lru_cache(maxsize=100_000)
-def context_features(context: tuple[tuple[str, str], ...]) -> tuple[str, ...]:
-    """What a block's ancestors say: their tags, the words of their names, and the innermost sections."""
-    tags = [tag for tag, _ in context]
-    sections = [tag for tag in tags if tag in SECTIONS]
-    found = {f"in:{tag}" for tag in tags[-12:]} | {f"tag:{tags[-1] if tags else ''}", f"section:{'>'.join(sections[-2:])}"}
-    for _, names in context:
-        found |= {f"name:{word}" for word in re.findall(r"[a-z]{2,20}", names)}
-    named = [re.findall(r"[a-z]{2,20}", names) for _, names in context if names]
-    found |= {f"last:{word}" for word in (named[-1] if named else ())}
-    return tuple(sorted(found))
-
-
 def text_features(block: Block) -> list[str]:
     """What the shape of a block's text says."""
     text = block.text
@@ -131,9 +140,7 @@ def text_features(block: Block) -> list[str]:
     size = 0 if words < 3 else 1 if words < 6 else 2 if words < 12 else 3 if words < 30 else 4
     share = block.linked / len(text)
     found = ["always", f"size:{size}", f"links:{0 if share < 0.1 else 1 if share < 0.6 else 2}", f"ends:{text[-1] in '.!?:;'}"]
-    if words < 40:
-        found += [f"says:{word}" for word in LEXICON.intersection(text.lower().split())]
-    return found
+    return found + [f"says:{word}:{size}" for word in LEXICON.intersection(text.lower().split())]
 
 
 class Model(NamedTuple):
@@ -149,7 +156,7 @@ def fit(pages: list[tuple[list[Block], list[bool]]], turns: int = 200, rate: flo
     Features seen in fewer than 5 blocks are left out.
     """
     pages = [(blocks, labels) for blocks, labels in pages if blocks]
-    features = [[context_features(b.context) + tuple(text_features(b)) for b in blocks] for blocks, _ in pages]
+    features = [[b.context.features() + text_features(b) for b in blocks] for blocks, _ in pages]
     seen = Counter(f for page in features for block in page for f in block)
     names = {f: i for i, f in enumerate(sorted(f for f, n in seen.items() if n >= 5))}
     n, longest = len(pages), max(len(blocks) for blocks, _ in pages)
@@ -209,7 +216,7 @@ def decode(blocks: list[Block], model: Model, known: dict | None = None) -> list
     came: list[tuple[bool, bool]] = []
     for block in blocks:
         if (context := known.get(block.context)) is None:
-            context = known[block.context] = sum(weights.get(f, 0.0) for f in context_features(block.context))
+            context = known[block.context] = sum(weights.get(f, 0.0) for f in block.context.features())
         score = context + sum(weights.get(f, 0.0) for f in text_features(block))
         if came:
             came.append((main + mo > other + oo, main + mm > other + om))

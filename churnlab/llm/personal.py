@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.matches import SPANS, Pattern, clear_of, with_spans
-from churnlab.session import scratch_dir
+from churnlab.llm.matches import REACH, SPANS, Pattern, clear_of, with_spans
+from churnlab.session import scratch_dir, stored
 
 #: A pattern counts for a kind when it introduces so many different known values, with at least this score.
 SUPPORT, SCORE = 5, 0.8
-TURNS = 3
 
 
 def _digits(hit: Column) -> Column:
@@ -66,28 +65,31 @@ def _trimmed(hit: Column) -> Column:
     return F.rtrim(hit, F.lit(".-/:("))
 
 
-def reliable_patterns(mentions: DataFrame, support: int = SUPPORT, score: float = SCORE, turns: int = TURNS) -> DataFrame:
+def _has_form(value: str, kind: str) -> Column:
+    return F.regexp(value, F.element_at(F.create_map(*[F.lit(x) for pair in FORMS.items() for x in pair]), F.col(kind)))
+
+
+def reliable_patterns(mentions: DataFrame, support: int = SUPPORT, score: float = SCORE) -> DataFrame:
     """Patterns that introduce values of one kind, with their score.
 
     ``mentions`` has pattern, value and kind, which is null for values of
-    unknown kind.  A pattern scores the mean over its different values; a known
-    value counts 1, an unknown one as much as the best pattern that introduced
-    it in the turn before.
+    unknown kind.  A pattern scores the share of its different values that are of
+    its kind.  Unknown values that reliable patterns introduce, and that look like
+    the kind, count as known from then on, until that adds no pattern.
     """
-    edges = mentions.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("known"))
-    kinds = edges.where("known is not null").groupBy("pattern", F.col("known").alias("kind")).agg(F.count(F.lit(1)).alias("seeds"))
-    graph = edges.join(kinds.where(F.col("seeds") >= support), "pattern")
-    worth = F.when(F.col("known") == F.col("kind"), 1.0).when(F.col("known").isNotNull(), 0.0)
-    patterns = graph.groupBy("pattern", "kind").agg(F.mean(F.coalesce(worth, F.lit(0.0))).alias("score"))
-    for _ in range(turns - 1):
-        best = (
-            graph.where("known is null").join(patterns.where(F.col("score") >= score / 2), ["pattern", "kind"])
-            .groupBy("value", "kind").agg(F.max("score").alias("belief"))
-        )
-        patterns = graph.join(best, ["value", "kind"], "left").groupBy("pattern", "kind").agg(
-            F.mean(F.coalesce(worth, F.col("belief"), F.lit(0.0))).alias("score")
-        )
-    return patterns.where(F.col("score") >= score)
+    edges = stored(mentions.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("known")))
+    sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
+    seeds = edges.where("known is not null").select("value", F.col("known").alias("kind")).distinct()
+    values, found = seeds, 0
+    while True:
+        backed = edges.join(values, "value").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support)
+        scored = backed.join(sizes, "pattern").select("pattern", "kind", (F.col("n") / F.col("size")).alias("score"))
+        patterns = stored(scored.where(F.col("score") >= score))
+        before, found = found, patterns.count()
+        if found == before:
+            return patterns
+        introduced = edges.where("known is null").join(patterns, "pattern").where(_has_form("value", "kind"))
+        values = seeds.unionByName(introduced.select("value", "kind").distinct())
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -105,15 +107,17 @@ def find(docs: DataFrame) -> DataFrame:
     mentions = clear_of(rows.select("row", F.explode(F.concat(*KINDS, "other")).alias("m")).select("row", "m.*"), list(KINDS))
     mentions = clear_of(mentions, ["groups"])
     known = F.col("kind").isin(*KINDS)
+    two_words = r"(\S+\s+\S+)\s*$"
+    ahead = lambda pattern: F.regexp_extract("before", pattern, 1)
+    pattern = F.when(F.length("before") < REACH, ahead(two_words)).otherwise(ahead(r"\s" + two_words))  # no word cut off
     mentions = mentions.select(
         "row", "start", F.when(known, F.col("kind")).alias("kind"),
         F.lower(F.when(known, F.col("text")).otherwise(_trimmed(F.col("text")))).alias("value"),
-        F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"),
+        F.lower(pattern).alias("pattern"),
     )
     patterns = reliable_patterns(mentions.select("pattern", "value", "kind"))
-    form = F.element_at(F.create_map(*[F.lit(x) for pair in FORMS.items() for x in pair]), F.col("kind"))
     learned = (
-        mentions.where("kind is null").drop("kind").join(patterns, "pattern").where(F.regexp("value", form))
+        mentions.where("kind is null").drop("kind").join(patterns, "pattern").where(_has_form("value", "kind"))
         .groupBy("row", "start", "value", "pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
         .select("row", F.struct("kind", "start", (F.col("start") + F.length("value")).alias("end"), F.col("value").alias("text"), F.col("pattern").alias("before")).alias("span"))
         .groupBy("row").agg(F.array_sort(F.collect_list("span")).cast(SPANS).alias("learned"))

@@ -32,9 +32,9 @@ _CHANGE = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
 
 
 def _random(hit: Column) -> Column:
-    """Digits and letters of both cases that change often, unlike in names and paths; keys of 40 characters need no more than these."""
+    """Digits and letters of both cases that change often, unlike in names and paths."""
     mixed = F.regexp(hit, F.lit("[0-9]")) & F.regexp(hit, F.lit("[a-z]")) & F.regexp(hit, F.lit("[A-Z]"))
-    return mixed & ((F.length(hit) == 40) | (4 * F.regexp_count(hit, F.lit(_CHANGE)) >= F.length(hit)))
+    return mixed & (4 * F.regexp_count(hit, F.lit(_CHANGE)) >= F.length(hit))
 
 
 #: Parts that need company.

@@ -124,7 +124,43 @@ def test_short_and_number_items_are_found_word_for_word(spark):
         42: f"Compute 12 * 7 + 5 - 3. {numbers} 1", 43: numbers[:-3], 44: "so x x it is",
     }
     got = {(r.doc_id, r.item_id, r.share, r.verbatim) for r in decontamination.leaks(documents(spark, docs), items).collect()}
-    assert got == {(40, 1, 1.0, True), (42, 2, 1.0, True), (42, 3, 1.0, True), (44, 4, 1.0, True)}
+    assert got == {(40, 1, 1.0, True), (42, 2, 1.0, True), (42, 3, 1.0, True)}
+
+
+def test_ordinary_phrases_of_items_are_no_leak(spark):
+    numbers = " ".join(str(3 * k + 1) for k in range(24))
+    texts = {1: f"Find the sum of all the numbers in the list {numbers}", 2: "Paris", 3: "Compute 5!"}
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    docs = {
+        40: "The accountant wrote down the sum of all the numbers in the list and went home.", 41: "We met in Paris.", 42: "Compute 5! Then rest.",
+        43: f"{prose(1, 20)} {texts[1]} {prose(2, 20)}", 44: f"{prose(1, 20)} {' '.join(texts[1].split()[12:26])} {prose(2, 20)}",
+    }
+    got = [(r.doc_id, r.item_id, r.verbatim) for r in decontamination.leaks(documents(spark, docs), items).collect()]
+    assert sorted(got) == [(43, 1, True)]
+
+
+def test_leaks_match_a_plain_search(spark):
+    """Items copied word for word in part, against a search over all windows of words."""
+    pick = random.Random(8)
+    items = {i: prose(300 + i, pick.randint(8, 60)) for i in range(30)}
+    docs = {}
+    for k in range(90):
+        words = items[k % 30].split()
+        start, size = pick.randrange(len(words)), pick.randint(1, len(words))
+        docs[k] = f"{prose(500 + k, 12)} {' '.join(words[start : start + size])} {prose(700 + k, 12)}"
+
+    def windows(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return {tuple(words[i : i + 8]) for i in range(len(words) - 7)}
+
+    want = set()
+    for k, text in docs.items():
+        for i, item in items.items():
+            held = windows(item) & windows(text)
+            if held and (len(held) >= 0.3 * len(windows(item)) or len(held) >= 16):
+                want.add((k, i))
+    frame = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert len(want) > 20 and {(r.doc_id, r.item_id) for r in decontamination.leaks(documents(spark, docs), frame).collect()} == want
 
 
 def test_long_passage_of_a_longer_item_is_found(spark):
@@ -178,6 +214,17 @@ def test_values_with_spaces_and_bare_addresses_are_learned(spark):
     assert got[91] == [("phone", "(020) 7946 0958")]
 
 
+def test_learned_values_support_further_patterns(spark):
+    # Made-up contact data: plain numbers follow words that known ones never follow.
+    texts = {i: f"please call +1 555 010 {1000 + i}" for i in range(40)}
+    texts |= {100 + i: f"please call 020 7946 01{10 + i} - my desk phone: 020 7946 01{10 + i}" for i in range(8)}
+    long = "desk-" * 15
+    texts |= {200: "my desk phone: 020 7946 0500", 201: "order number: 020 7946 0500", 202: f"{long} {long} 020 7946 0500"}
+    got = {r.doc_id: [s.text for s in r.learned] for r in personal.find(documents(spark, texts)).collect()}
+    assert got[200] == ["020 7946 0500"] and got[201] == got[202] == []
+    assert all(got[100 + i] == [f"020 7946 01{10 + i}"] * 2 for i in range(8))
+
+
 def test_weak_parts_need_their_complements(spark):
     # Made-up credentials.
     key = "aB3" * 13 + "x"
