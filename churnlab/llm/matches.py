@@ -79,7 +79,9 @@ def clear_of(spans: DataFrame, kinds: list[str]) -> DataFrame:
     strong = F.col("kind").isin(kinds)
     by_start = Window.partitionBy("row").orderBy("start")
     reached = F.max(F.when(strong, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
-    following = F.min(F.when(strong, F.col("start"))).over(by_start.rangeBetween(1, Window.unboundedFollowing))
+    # Backwards, since Spark rereads the rest of the rows for every frame that ends with the last one.
+    backwards = Window.partitionBy("row").orderBy(F.col("start").desc())
+    following = F.min(F.when(strong, F.col("start"))).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
     clear = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True))
     return spans.withColumn("clear_of_them", strong | clear).where("clear_of_them").drop("clear_of_them")
 
