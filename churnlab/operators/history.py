@@ -10,7 +10,7 @@ from churnlab.functions.urls import repo_full_name
 from churnlab.operators.activity import distinct_commits
 from churnlab.operators.links import chain_ends
 from churnlab.operators.sequences import with_nearest_event
-from churnlab.session import checkpointed
+from churnlab.session import checkpointed, stored
 
 REVERT = 'Revert "'
 NAMED = "This reverts commit "
@@ -106,3 +106,24 @@ def file_coupling(commits: DataFrame) -> DataFrame:
     counted = pairs.join(each.select("repo", F.col("file").alias("file_a"), F.col("n").alias("n_a")), ["repo", "file_a"])
     counted = counted.join(each.select("repo", F.col("file").alias("file_b"), F.col("n").alias("n_b")), ["repo", "file_b"])
     return counted.select("repo", "file_a", "file_b", "n_both", "n_a", "n_b", (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("coupling"))
+
+
+def repeated_changes(commits: DataFrame) -> DataFrame:
+    """Commits that repeat an earlier one's change, such as cherry-picks: sha, original_sha, seconds_later.
+
+    A change is the set of a commit's files with their patches, in any order and
+    without the lines that say where a patch applies.  The original is the first
+    commit with that change by commit time and sha.  Commits without a time, and
+    those that lack files, file names or patches, are left out.
+    """
+    placeless = lambda patch: F.array_join(F.filter(F.split(patch, "\n", -1), lambda line: ~line.startswith("@@")), "\n")
+    files = F.arrays_zip(F.col("files.filename").alias("filename"), F.col("files.patch").alias("patch"))
+    whole = (F.size(files) > 0) & F.forall(files, lambda f: f["filename"].isNotNull() & f["patch"].isNotNull())
+    parts = F.array_sort(F.transform(files, lambda f: F.sha2(F.to_json(F.struct(f["filename"].alias("f"), placeless(f["patch"]).alias("p"))).cast("binary"), 256)))
+    rows = commits.where(whole & F.col("commit.committer.date").isNotNull())
+    changes = stored(distinct_commits(rows, F.sha2(F.array_join(parts, ",").cast("binary"), 256).alias("change"), F.col("commit.committer.date").alias("at")))
+    first = changes.groupBy("change").agg(F.min(F.struct("at", "sha")).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = stored(first.where("n > 1").select("change", "first"))
+    later = F.floor((F.unix_micros("at") - F.unix_micros("first.at")) / 1_000_000)
+    found = changes.join(repeated, "change").where(F.col("sha") != F.col("first.sha"))
+    return found.select("sha", F.col("first.sha").alias("original_sha"), later.alias("seconds_later"))

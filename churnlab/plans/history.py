@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.operators import history, people, warehouse
+from churnlab.operators import cores, history, people, warehouse
 from churnlab.session import scratch_dir
 from churnlab.sources.tables import commits_table, read_table
 
@@ -93,3 +93,42 @@ SELECT cohort, date_diff('month', cohort, month)::INT AS months_later, count(*)
        (SELECT count(*) FROM c AS same WHERE same.cohort = c.cohort) AS n_authors
 FROM a JOIN c USING (email) GROUP BY cohort, month
 """
+
+
+def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.author_sessions(commits_table(spark, tables_dir))
+
+
+_AUTHORED = f"""
+authored AS (
+  SELECT lower(trim(c.commit.author.email, ' ')) AS email, c.commit.author.date AS ts, coalesce(c.stats.total, 0) AS changes,
+         CASE WHEN regexp_matches(url, {_URL_RE}) THEN regexp_extract(url, {_URL_RE}, 1) END AS repo
+  FROM (SELECT * FROM commits QUALIFY row_number() OVER (PARTITION BY sha) = 1) c WHERE contains(c.commit.author.email, '@')
+)"""
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH {_AUTHORED}, o AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY email ORDER BY ts) > INTERVAL 2 HOUR, TRUE) AS opens FROM authored WHERE ts IS NOT NULL
+), s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY email ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT email, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_commits, count(DISTINCT repo) AS n_repos,
+       sum(changes)::BIGINT AS changes
+FROM s GROUP BY email, session
+"""
+
+
+def repo_bus_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.repo_bus_factor(commits_table(spark, tables_dir))
+
+
+REPO_BUS_FACTOR_SQL = f"""
+WITH {_AUTHORED}, a AS (SELECT repo, email, sum(changes) AS n FROM authored WHERE repo IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY repo) AS total,
+             sum(n) OVER (PARTITION BY repo ORDER BY n DESC, email ROWS UNBOUNDED PRECEDING) AS done FROM a)
+SELECT repo, count(*) AS n_authors, max(total)::BIGINT AS changes,
+       CASE WHEN max(total) = 0 THEN 0 ELSE count(*) FILTER (2 * (done - n) < total) END AS bus_factor
+FROM r GROUP BY repo
+"""
+
+
+def dev_repo_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cores.dev_repo_core_numbers(commits_table(spark, tables_dir))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import bisect
 import collections
 import os
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators import ancestry, history, people
+from churnlab.operators import ancestry, cores, history, people
 from churnlab.plans import history as plans
 from churnlab.streaming.reconcile import Tables, run_reconciliation
 from churnlab.streaming.sources import commit_stream
@@ -22,6 +23,8 @@ CASES = [
     (plans.reverted_commits, plans.REVERTED_COMMITS_SQL),
     (plans.file_coupling, plans.FILE_COUPLING_SQL),
     (plans.contributor_retention, plans.CONTRIBUTOR_RETENTION_SQL),
+    (plans.author_sessions, plans.AUTHOR_SESSIONS_SQL),
+    (plans.repo_bus_factor, plans.REPO_BUS_FACTOR_SQL),
 ]
 URL = re.compile(r"https://[^/]+/repos/([^/]+/[^/]+)/commits/[^/]+")
 
@@ -141,12 +144,65 @@ def test_reverts_by_name_and_by_subject(spark):
     ])
 
 
+def peeled(edges: set) -> dict:
+    """Core numbers by taking away the vertex with fewest neighbours again and again."""
+    near = collections.defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    core, result = 0, {}
+    while near:
+        node = min(near, key=lambda v: len(near[v]))
+        core = max(core, len(near[node]))
+        result[node] = core
+        for other in near.pop(node):
+            near[other].discard(node)
+    return result
+
+
+def test_core_numbers_match_peeling(spark, tables):
+    pick = random.Random(3)
+    edges = {tuple(sorted((pick.randrange(12), pick.randrange(12)))) for _ in range(40)} | {(0, k) for k in range(20, 60)}
+    edges |= {(a, b) for a in range(70, 76) for b in range(a + 1, 76)} | {(k, k + 1) for k in range(60, 70)}
+    edges = {(a, b) for a, b in edges if a != b}
+    got = cores.core_numbers(spark.createDataFrame(list(edges), "a long, b long")).collect()
+    assert {r.node: r.core for r in got} == peeled(edges)
+
+    named = [((c["committer"] or {}).get("name"), _repo(url)) for _, url, c, *_ in _commits(tables)]
+    want = peeled({(("developer", name), ("repository", repo)) for name, repo in named if name is not None and repo})
+    alone = {("developer", n) for n, _ in named if n is not None} | {("repository", r) for _, r in named if r}
+    got = {(r.kind, r.name): r.core for r in plans.dev_repo_core_numbers(spark, tables).collect()}
+    assert got == {v: want.get(v, 0) for v in alone}
+
+
+def test_picked_changes_are_found_under_other_shas(spark):
+    def change(sha, when, *patches):
+        made = commit(sha, when, files=[(name, "modified", 1, 0) for name, _ in patches])
+        for entry, (_, patch) in zip(made["files"], patches):
+            entry["patch"] = patch
+        return made
+
+    rows = [
+        change("b", "2020-01-01T00:00:00", ("x", "@@ -1 +1 @@\n+one"), ("y", "@@ -4 +4 @@ f\n-two")),
+        change("a", "2020-01-03T00:00:01", ("y", "@@ -9 +9 @@\n-two"), ("x", "@@ -2 +2 @@\n+one")),
+        change("a", "2020-01-03T00:00:01", ("y", "@@ -9 +9 @@\n-two"), ("x", "@@ -2 +2 @@\n+one")),
+        change("c", "2020-01-04T00:00:00", ("x", "@@ -1 +1 @@\n+one")),
+        change("d", "2020-01-04T00:00:00", ("x", "@@ -1 +1 @@\n+one"), ("x", "@@ -1 +1 @@\n+one")),
+        change("e", "2020-01-05T00:00:00", ("x", None)), change("f", "2020-01-05T00:00:00", ("x", None)),
+        change("g", "2020-01-05T00:00:00"), change("h", "2020-01-05T00:00:00"),
+        change("i", "2020-01-06T00:00:00", ("z", "@@ -1 +1 @@\n+one")), change("j", "2020-01-06T00:00:00", ("z", "+one")),
+    ]
+    got = rows_of_spark(history.repeated_changes(commits_df(spark, rows)))
+    assert_same_rows(got, [("a", "b", 172801), ("j", "i", 0)])
+
+
 def test_empty_commits(spark):
     none = commits_df(spark, [])
     renames = spark.createDataFrame([], "sha string, filename string, previous_filename string")
     for result in (
         history.reverted_commits(none), history.file_coupling(none), history.commit_file_renames(none, renames),
-        people.author_identities(none), people.contributor_retention(none), ancestry.commit_ancestry_depth(none),
+        people.author_identities(none), people.contributor_retention(none), people.author_sessions(none), people.repo_bus_factor(none),
+        history.repeated_changes(none), cores.dev_repo_core_numbers(none), ancestry.commit_ancestry_depth(none),
     ):
         assert result.collect() == []
 
