@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.operators import cores, history, people, warehouse
+from churnlab.operators import accounts, cores, history, people, warehouse
 from churnlab.session import scratch_dir
 from churnlab.sources.tables import commits_table, read_table
 
@@ -130,5 +130,25 @@ FROM r GROUP BY repo
 """
 
 
+def contributor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the versions of every account into a fresh table below the checkpoint root and returns it."""
+    return accounts.merge_account_versions(commits_table(spark, tables_dir), scratch_dir(spark, "contributor_history"))
+
+
+CONTRIBUTOR_HISTORY_SQL = """
+WITH one AS (
+  SELECT sha, c.author.id AS account, c.commit.author.date AS ts, c.commit.author.name AS name, c.commit.author.email AS email
+  FROM commits c WHERE c.author.id IS NOT NULL AND c.commit.author.date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sha) = 1
+), o AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w AS opens
+  FROM one WINDOW w AS (PARTITION BY account ORDER BY ts, sha)
+), v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY account ORDER BY ts, sha ROWS UNBOUNDED PRECEDING)::INT AS version FROM o)
+SELECT account, version, any_value(name) AS name, any_value(email) AS email, min(ts) AS valid_from,
+       lead(min(ts)) OVER (PARTITION BY account ORDER BY version) AS valid_to, count(*) AS n_commits
+FROM v GROUP BY account, version
+"""
+
+
 def dev_repo_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cores.dev_repo_core_numbers(commits_table(spark, tables_dir))

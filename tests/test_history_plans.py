@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators import ancestry, cores, history, people
+from churnlab.operators import accounts, ancestry, cores, history, people
 from churnlab.plans import history as plans
 from churnlab.streaming.reconcile import Tables, run_reconciliation
 from churnlab.streaming.sources import commit_stream
@@ -25,6 +25,7 @@ CASES = [
     (plans.contributor_retention, plans.CONTRIBUTOR_RETENTION_SQL),
     (plans.author_sessions, plans.AUTHOR_SESSIONS_SQL),
     (plans.repo_bus_factor, plans.REPO_BUS_FACTOR_SQL),
+    (plans.contributor_history, plans.CONTRIBUTOR_HISTORY_SQL),
 ]
 URL = re.compile(r"https://[^/]+/repos/([^/]+/[^/]+)/commits/[^/]+")
 
@@ -202,11 +203,32 @@ def test_empty_commits(spark):
     for result in (
         history.reverted_commits(none), history.file_coupling(none), history.commit_file_renames(none, renames),
         people.author_identities(none), people.contributor_retention(none), people.author_sessions(none), people.repo_bus_factor(none),
-        history.repeated_changes(none), cores.dev_repo_core_numbers(none), ancestry.commit_ancestry_depth(none),
+        history.repeated_changes(none), accounts.account_versions(none), cores.dev_repo_core_numbers(none), ancestry.commit_ancestry_depth(none),
     ):
         assert result.collect() == []
 
 
+def test_late_commits_change_stored_versions(spark, tables, scratch):
+    table = spark.read.parquet(f"{tables}/commits.parquet")
+    for parts in (2, 5, 5, 8):  # commits arrive in no order; the third merge brings nothing new
+        arrived = table.where(F.pmod(F.xxhash64("sha"), F.lit(8)) < parts)
+        got = rows_of_spark(accounts.merge_account_versions(arrived, f"{scratch}/versions"))
+        assert_same_rows(got, rows_of_spark(accounts.account_versions(arrived)))
+    assert_same_rows(got, rows_of_duck(duck(tables), plans.CONTRIBUTOR_HISTORY_SQL))
+
+
+def test_versions_of_an_account(spark):
+    # Made-up authors: one changes the name for a day and back, with two commits at one moment.
+    def by(sha, at, name):
+        return commit(sha, at, author=name) | {"author": {"id": 7}}
+
+    rows = [by("a", "2020-01-01", "Al"), by("b", "2020-01-05", "Al"), by("d", "2020-01-09", None), by("c", "2020-01-09", "Al"), by("e", "2020-02-01", "Al")]
+    got = accounts.account_versions(commits_df(spark, rows)).orderBy("version").collect()
+    assert [(r.version, r.name, str(r.valid_from.date()), r.valid_to and str(r.valid_to.date()), r.n_commits) for r in got] == [
+        (1, "Al", "2020-01-01", "2020-01-09", 3), (2, None, "2020-01-09", "2020-02-01", 1), (3, "Al", "2020-02-01", None, 1),
+    ]
+
+
 def test_depth_takes_the_longest_way_through_merges(spark):
     # A ladder: each merge has a short way and a longer one whose commits are dated earlier.
     rows, below = [commit("root", "2020-01-01")], "root"
