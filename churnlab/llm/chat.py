@@ -68,12 +68,13 @@ def windows(conversations: DataFrame) -> DataFrame:
     assistant texts.  Texts are never cut: a turn longer than the budget, or a
     system turn longer than SYSTEM words, makes its windows longer.  Turns
     without a number come last, those with the same number by role and text.  A
-    null text or role is empty; rows without a conv_id are left out.
+    null text or role is empty; rows without a conv_id are left out.  The marks
+    around turns count as words where white space sets them apart.
     """
     text = F.coalesce("text", F.lit(""))
     turns = conversations.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-        (F.regexp_count(text, F.lit(WORD)) + 1).alias("words"),
+        (F.regexp_count(F.concat(text, F.lit(END)), F.lit(WORD)) + 1).alias("words"),
     )
     part = Window.partitionBy("conv_id", "part")
     placed = _numbered(turns).select(
