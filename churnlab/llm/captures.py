@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 #: Payloads of fewer bytes are stored in full each time.
 SMALL = 100
+#: Index entries that one task merges in memory.
+RANGE = 200_000
+#: What a revisit record has in common with the one it refers to, in the standard's terms.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
 
 ENTRY = pa.schema([
@@ -65,12 +70,14 @@ def with_originals(pages: DataFrame) -> DataFrame:
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
+        .withColumnsRenamed({"payload_digest": "key"})
         .drop("copies")
     )
+    # Small payloads have no original; a key of their own spreads them, since very many may be empty.
+    own = F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    keyed = sized.withColumn("key", F.when(F.col("payload_bytes") >= SMALL, F.col("payload_digest")).otherwise(own))
     is_original = F.col("page_id").eqNullSafe(F.col("original"))
-    return sized.join(originals, "payload_digest", "left").withColumn(
-        "refers_to", F.when(~is_original, F.col("original"))
-    )
+    return keyed.join(originals, "key", "left").withColumn("refers_to", F.when(~is_original, F.col("original"))).drop("key")
 
 
 def _field(name: str, value: Column) -> Column:
@@ -83,15 +90,17 @@ def _page_urn(page_id: str) -> Column:
     return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: str = "2024-01-01T00:00:00Z") -> None:
-    """Write one WARC record per row of ``pages`` (page_id, url, html) to gzipped archives in the new ``folder``.
+def write_archives(pages: DataFrame, folder: str, captured_at: str = "2024-01-01T00:00:00Z", compression: str = "gzip") -> None:
+    """Write one WARC record per row of ``pages`` (page_id, url, html) to archives in the new ``folder``.
 
-    ``captured_at`` dates the rows unless the table has a column of that name.
-    A revisit record holds only the HTTP header, which tells the payload's
-    size.  Other columns of the table are not used.
+    ``captured_at`` dates the rows for which the table has no date in a column of
+    that name.  A revisit record holds only the HTTP header, which tells the
+    payload's size.  Other columns of the table are not used.  A gzipped archive
+    is one stream; with ``compression="none"`` archives take more room, but
+    ``record_at`` reads single records by their offset.
     """
-    if "captured_at" not in pages.columns:
-        pages = pages.withColumn("captured_at", F.lit(captured_at))
+    dates = F.col("captured_at").cast("string") if "captured_at" in pages.columns else F.lit(None)
+    pages = pages.withColumn("captured_at", F.coalesce(dates, F.lit(captured_at)))
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
@@ -106,28 +115,36 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "2024-01-01
         _field("WARC-Date", F.col("captured_at")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         _field("WARC-Refers-To", _page_urn("refers_to")),
+        _field("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _field("Content-Length", F.octet_length(http) + F.octet_length(body)),
         F.lit("\r\n"), http, body,
     )
     rows = with_originals(pages).select(record.alias("value"))
-    rows.write.option("lineSep", END).option("compression", "gzip").text(folder)
+    rows.write.option("lineSep", END).option("compression", compression).text(folder)
+
+
+def record_at(file: BinaryIO, offset: int) -> tuple[dict[str, str], bytes]:
+    """Headers and content of the record that starts at ``offset`` of an unpacked WARC file."""
+    file.seek(offset)
+    file.readline()
+    headers = {}
+    while (line := file.readline().strip()):
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        headers[name.lower()] = value.strip()
+    return headers, file.read(int(headers["content-length"]))
 
 
 def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset in the unpacked archive, headers and content of every record of a gzipped WARC file."""
-    with gzip.open(io.BytesIO(archive)) as file:
+    """Offset in the unpacked archive, headers and content of every record of a WARC file, gzipped or not."""
+    packed = archive.startswith(b"\x1f\x8b")
+    with gzip.open(io.BytesIO(archive)) if packed else io.BytesIO(archive) as file:
         while True:
             offset, line = file.tell(), file.readline()
             if not line:
                 return
-            if not line.strip():
-                continue
-            headers = {}
-            while (line := file.readline().strip()):
-                name, _, value = line.decode("utf-8", "replace").partition(":")
-                headers[name.lower()] = value.strip()
-            yield offset, headers, file.read(int(headers["content-length"]))
+            if line.strip():
+                yield offset, *record_at(file, offset)
 
 
 def _page_number(urn: str | None) -> int | None:
@@ -204,7 +221,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = (table[name].to_pylist() for name in ("archive", "url_key", "captured_at", "page_id"))
     for row, (archive, key, time, page_id) in enumerate(zip(*columns)):
         runs.setdefault(archive, []).append((key, time, -1 if page_id is None else page_id, row))
-    order = [item[-1] for item in merge_order([sorted(run) for run in runs.values()])]
+    order = [item[-1] for item in merge_order(list(runs.values()))]
     yield from table.take(pa.array(order, pa.int64())).to_batches()
 
 
@@ -213,6 +230,9 @@ def capture_history(index: DataFrame) -> DataFrame:
 
     ``index`` holds the runs of ``write_index``.  The range bounds include
     time and page, so captures of one much-visited URL spread over many tasks.
+    There are as many ranges as keep each near RANGE entries.
     """
-    ranges = index.select(*ENTRY.names).repartitionByRange("url_key", "captured_at", "page_id")
-    return ranges.mapInArrow(_merged, _ENTRY_SQL)
+    place = ("url_key", "captured_at", F.coalesce("page_id", F.lit(-1)))
+    ranges = index.select(*ENTRY.names).repartitionByRange(index.count() // RANGE + 1, *place)
+    # Spark restores the runs, which the shuffle has mixed, and spills where they are long.
+    return ranges.sortWithinPartitions("archive", *place).mapInArrow(_merged, _ENTRY_SQL)

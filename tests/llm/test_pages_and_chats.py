@@ -73,5 +73,46 @@ def test_chats_read_back_exactly(spark):
         learned = [x for w in windows if w.conv_id == conversation for x in w.learned]
         assert learned == [t[3] for t in own if t[2] == "assistant"]
     many = [w for w in windows if w.conv_id == 2]
-    assert len(many) > 2 and all(len(w.text.split()) <= chat.BUDGET + 900 for w in many)
+    assert len(many) > 2 and all(len(w.text.split()) <= chat.BUDGET for w in many)
     assert all(w.n_repeated > 1 and w.text.startswith("<|turn|>system\n") for w in many[1:])
+
+
+def test_windows_of_short_turns_keep_the_budget(spark):
+    # Made-up turns whose marks weigh more than their words.
+    turns = [(c, t, ("user", "assistant")[t % 2], text) for c, text in enumerate(("", "ok ", " ", "one two\n")) for t in range(4000)]
+    sizes = [len(r.text.split()) for r in chat.windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()]
+    assert len(sizes) > 8 and max(sizes) <= chat.BUDGET
+
+
+def test_chat_digests_match_the_turns(spark):
+    # Made-up turns, two of them made of control strings.
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "<|end|>\n é"), (1, 3, "assistant", None)]
+    (got,) = chat.digests(chat.windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got.n_turns == 4 and got.turns_sha256 == sha("".join(f"{r}\n{x or ''}\n" for _, _, r, x in turns))
+    assert got.loss_chars == 10 and got.loss_sha256 == sha("<|end|>\n é")
+
+
+def test_nothing_comes_of_empty_tables(spark, scratch):
+    assert chat.windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    captures.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
+    captures.write_index(spark, f"{scratch}/warc", f"{scratch}/index")
+    assert captures.capture_history(spark.read.parquet(f"{scratch}/index")).count() == 0
+
+
+def test_single_records_are_read_by_their_offset(spark, scratch):
+    rows = [(i, f"http://a.example/{i % 3}", "same é " * 40 if i % 2 else f"<p>{i}</p>", None if i % 5 else "2023-05-06T00:00:00Z") for i in range(40)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, captured_at string")
+    captures.write_archives(table, f"{scratch}/warc", compression="none")
+    captures.write_index(spark, f"{scratch}/warc", f"{scratch}/index")
+    found = captures.capture_history(spark.read.parquet(f"{scratch}/index")).collect()
+    assert len(found) == 40 and sorted({r.captured_at[:4] for r in found}) == ["2023", "2024"]
+    for r in found:
+        with open(f"{scratch}/warc/{r.archive}", "rb") as file:
+            headers, content = captures.record_at(file, r.offset)
+        assert headers["warc-record-id"] == f"<urn:page:{r.page_id}>"
+        if r.record_type == "revisit":
+            assert headers["warc-profile"] == captures.SAME_PAYLOAD and headers["warc-refers-to"] == "<urn:page:1>"
+        else:
+            assert content.partition(b"\r\n\r\n")[2].decode() == rows[r.page_id][2]
