@@ -16,6 +16,8 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint,text:string,before:str
 
 #: Characters before a match that its span keeps; longer strings are no words to learn from.
 REACH = 60
+#: Characters in the blocks that a text is cut into before parts of it are taken.
+TEXT_BLOCK = 4096
 #: Matches located together, so that appending to an array stays cheap in texts with very many.
 BLOCK = 256
 
@@ -106,14 +108,39 @@ def ordered(spans: Column, kinds: list[str], by_start: bool) -> Column:
 
 def redacted(text: str, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; of overlapping spans the first names them all."""
-    rest = lambda done, length: F.substring(F.col(text), (done["at"] + 1).cast("int"), length.cast("int"))
+    return replaced(F.col(text), spans, lambda span: F.concat(F.lit("<"), span["kind"], F.lit(">")))
 
-    def step(done: Column, span: Column) -> Column:
-        label = F.concat(done["text"], rest(done, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= done["at"], label).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], rest(done, F.length(text))))
+def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with every span, in order of their starts, replaced by its label; of overlapping spans the first one's.
+
+    Time grows with the text's length and the number of spans, not with their product.
+    """
+    none = F.expr("cast(array() as array<string>)")
+
+    def within(held: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / TEXT_BLOCK)
+            count = F.floor((end - 1) / TEXT_BLOCK) - first + 1
+            blocks = F.array_join(F.slice(held["blocks"], (first + 1).cast("int"), count.cast("int")), "")
+            return F.when(end > start, F.substring(blocks, (start % TEXT_BLOCK + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+        def step(done: Column, span: Column) -> Column:
+            piece = F.concat(part(done["at"], span["start"]), label(span))
+            pieces = F.when(span["start"] >= done["at"], F.array_append(done["pieces"], piece)).otherwise(done["pieces"])
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+
+        def some(done: Column, number: Column) -> Column:
+            return F.aggregate(
+                F.slice(held["spans"], number * BLOCK + 1, F.lit(BLOCK)), F.struct(done["at"].alias("at"), none.alias("pieces")), step,
+                lambda last: F.struct(last["at"].alias("at"), F.array_append(done["pieces"], F.array_join(last["pieces"], "")).alias("pieces")),
+            )
+
+        start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("pieces"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(held["spans"]) / BLOCK).cast("int"))
+        return F.aggregate(numbers, start, some, lambda done: F.concat(F.array_join(done["pieces"], ""), part(done["at"], held["length"])))
+
+    # As an element of an array, the blocks are made once and not for every span.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+    held = F.struct(blocks.alias("blocks"), spans.alias("spans"), F.length(text).cast("long").alias("length"))
+    return F.transform(F.array(held), within)[0]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm import keyfilter
+from churnlab.llm.matches import replaced
 from churnlab.llm.wordhash import code_points, mix, range_hashes, text_bytes, word_ranges
 from churnlab.session import scratch_dir
 
@@ -25,6 +26,8 @@ from churnlab.session import scratch_dir
 CHUNK_WORDS = 4
 #: Fewest words that one earlier document must hold in a row.
 PASSAGE_WORDS = 14
+#: Longest cycle of words that counts as monotonous.
+CYCLE_WORDS = 12
 #: Stretches gathered before a task hands them on.
 BATCH = 200_000
 
@@ -46,7 +49,11 @@ def chunks(text: str | None, chunk_words: int = CHUNK_WORDS) -> dict[str, np.nda
     """Digest, first word, next chunk's first word, start and end (code points) of each chunk of a text."""
     data = text_bytes(text)
     starts, ends = word_ranges(data)
-    cut = gear_hashes(data)[starts - 1] < np.uint32((1 << 32) // chunk_words) if len(starts) else np.empty(0, bool)
+    before = gear_hashes(data)[starts - 1] if len(starts) else np.empty(0, np.uint32)
+    cut = before < np.uint32((1 << 32) // chunk_words)
+    # Where words recur in a short cycle, the hashes do too and may never cut; there every word does.
+    for cycle in range(1, min(CYCLE_WORDS, len(starts) - 1) + 1):
+        cut[cycle:] |= before[cycle:] == before[:-cycle]
     cut[:1] = True
     first = np.flatnonzero(cut)
     after = np.append(first[1:], len(starts))[: len(first)]
@@ -155,15 +162,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, chunk
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages of ``repeated_passages`` cut out of their texts, other columns as they were."""
     spans = passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    cut = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda done, span: F.struct(
-            F.concat(done.text, F.substring(F.col("text"), (done.at + 1).cast("int"), (span.start - done.at).cast("int"))).alias("text"),
-            span.end.alias("at"),
-        ),
-        lambda done: F.concat(done.text, F.substring(F.col("text"), (done.at + 1).cast("int"), F.length("text"))),
-    )
+    cut = replaced(F.col("text"), F.col("spans"), lambda span: F.lit(""))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
     return rows.join(spans, "doc_id", "left").select(

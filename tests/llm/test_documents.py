@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.llm import decontamination, mixing, neardup, personal, quality, repeats, secrets
+from churnlab.llm import decontamination, matches, mixing, neardup, personal, quality, repeats, secrets
 
 WORDS = "amber brook cedar delta ember fjord grove haven inlet jetty knoll larch meadow north otter pebble".split()
 SCHEMA = "doc_id long, text string, source string, row string, spans string, measures string, failed string"
@@ -263,3 +263,30 @@ def test_empty_tables(spark):
     assert quality.ledger(none).count() == neardup.components(none).count() == repeats.repeated_passages(none).count() == 0
     assert decontamination.leaks(none, items).count() == personal.find(none).count() == secrets.find(none).count() == 0
     assert mixing.taken_words(mixing.mix(none, mixing.cycled_weights(none))).count() == 0
+
+
+def test_replacing_spans_in_long_texts(spark):
+    # Random spans, some of them overlapping, in texts longer than the blocks they are cut into.
+    pick = random.Random(8)
+    rows = [(0, "", []), (1, "short", []), (2, "abc", [(0, 1), (2, 3)])]
+    for i in range(3, 9):
+        size = pick.choice((4095, 4096, 20_000))
+        starts = sorted(pick.randrange(size) for _ in range(pick.choice((3, 700))))
+        rows.append((i, "".join(pick.choices("ab é\n😀", k=size)), [(a, min(size, a + pick.choice((1, 20, 5000)))) for a in starts]))
+    table = spark.createDataFrame(rows, "id long, text string, spans array<struct<start:long,end:long>>")
+    got = dict(table.select("id", matches.replaced(F.col("text"), F.col("spans"), lambda s: F.concat(F.lit("<"), s["end"], F.lit(">")))).collect())
+    for i, text, spans in rows:
+        want, at = "", 0
+        for start, end in spans:
+            if start >= at:
+                want += f"{text[at:start]}<{end}>"
+            at = max(at, end)
+        assert got[i] == want + text[at:]
+
+
+def test_monotonous_passages_are_found(spark):
+    # Made-up texts that share 60 words, most of which only repeat.
+    passages = ["no " * 60, "tick tock " * 30, "one two three four five six seven " * 9]
+    texts = [f"start{i} of{i} text{i} {p}end{i} of{i} it{i}" for p in passages for i in range(2)]
+    found = {r.doc_id: r.n_words for r in repeats.repeated_passages(documents(spark, list(enumerate(texts)))).collect()}
+    assert len(found) == len(passages) and min(found.values()) >= 40
