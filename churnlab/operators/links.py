@@ -16,7 +16,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
     Every round doubles the reach, so the rounds grow with the logarithm of the
     longest chain.  Nodes that know their end take no further part, which keeps
-    a popular end from drawing all its chain into one join key.
+    a popular end from drawing all its chain into one join key.  Rounds are many,
+    so their joins are merged in the tasks; broadcasts would add up on the driver.
     """
     at_end = F.col("next").isNull()
     state = stored(links.select(
@@ -25,7 +26,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ))
     while not state.where("not done").isEmpty():
         hops = state.select(F.col("node").alias("next"), F.col("next").alias("further"), F.col("dist").alias("more"), F.col("done").alias("last"))
-        moved = state.where("not done").join(hops, "next").select(
+        moved = state.where("not done").join(hops.hint("merge"), "next").select(
             "node", F.col("further").alias("next"), (F.col("dist") + F.col("more")).alias("dist"), F.col("last").alias("done")
         )
         state = stored(state.where("done").union(moved))

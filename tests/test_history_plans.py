@@ -11,8 +11,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators import accounts, ancestry, cores, history, people
+from churnlab.operators import accounts, ancestry, cores, history, links, people
 from churnlab.plans import history as plans
+from churnlab.session import stored
 from churnlab.streaming.reconcile import Tables, run_reconciliation
 from churnlab.streaming.sources import commit_stream
 from tests.builders import commit, commits_df
@@ -274,3 +275,20 @@ def test_late_records_restate_closed_days(spark, data_root, scratch, delay_days)
     assert_same_rows(rows_of_spark(got), [(repo, norm(day), *row) for (repo, day), row in want.items()])
     reported = Tables(spark, f"{scratch}/job").reported.read().select("repo", "day")
     assert reported.count() == reported.distinct().count() > 0
+
+
+def test_depth_sends_no_tables_to_the_driver(spark, monkeypatch):
+    plans_run = []
+
+    def noted(df):
+        plans_run.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(ancestry, "stored", noted)
+    monkeypatch.setattr(links, "stored", noted)
+    parents = {"a": [], "b": ["a"], "c": ["a"], "d": ["b", "c"], "e": ["d"]}
+    made = [commit(sha, "2020-01-01T00:00:00", parents=above) for sha, above in parents.items()]
+    depths = ancestry.commit_ancestry_depth(commits_df(spark, made))
+    assert sorted(map(tuple, depths.collect())) == [("a", 0), ("b", 1), ("c", 1), ("d", 2), ("e", 3)]
+    noted(depths)
+    assert any("SortMergeJoin" in plan for plan in plans_run) and not any("BroadcastExchange" in plan for plan in plans_run)
