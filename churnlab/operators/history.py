@@ -55,6 +55,18 @@ def reverted_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def _led_by_moves(changes: DataFrame, last: DataFrame) -> DataFrame:
+    """Changes with the path ``to`` where their ``move`` leads in the end, null for those without a move.
+
+    Changes without a move are spread by their own place.  With null as their
+    key, one task would get all of them, which are most.
+    """
+    key = lambda still, place: F.struct(still.alias("still"), place.alias("place")).alias("key")
+    own = F.struct("repo", "path", "moment")
+    keyed = changes.select("*", key(F.col("move").isNull(), F.coalesce("move", own)))
+    return keyed.join(last.select(key(F.lit(False), F.col("move")), "to"), "key", "left")
+
+
 def commit_file_renames(commits: DataFrame, renames: DataFrame) -> DataFrame:
     """Changed lines per file under its latest path, with the names it had before.
 
@@ -82,7 +94,7 @@ def commit_file_renames(commits: DataFrame, renames: DataFrame) -> DataFrame:
     ends = chain_ends(onward.select("node", F.col("move").alias("next"), F.lit(1).alias("step")))
     last = ends.join(moves.select(move.alias("end"), "to"), "end").select(F.col("node").alias("move"), "to")
 
-    followed = with_nearest_event(changes, events, ["repo", "path"], "moment", "day", "move", later=True).join(last, "move", "left")
+    followed = _led_by_moves(with_nearest_event(changes, events, ["repo", "path"], "moment", "day", "move", later=True), last)
     latest = F.coalesce("to", "path")
     return followed.groupBy("repo", latest.alias("filename")).agg(
         F.countDistinct("moment.sha").alias("n_commits"),

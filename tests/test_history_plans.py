@@ -292,3 +292,28 @@ def test_depth_sends_no_tables_to_the_driver(spark, monkeypatch):
     assert sorted(map(tuple, depths.collect())) == [("a", 0), ("b", 1), ("c", 1), ("d", 2), ("e", 3)]
     noted(depths)
     assert any("SortMergeJoin" in plan for plan in plans_run) and not any("BroadcastExchange" in plan for plan in plans_run)
+
+
+def test_files_that_stay_put_are_spread_over_the_tasks(spark, monkeypatch):
+    """Most changes belong to files that are never renamed; the join with the renames deals them out evenly."""
+    largest = []
+
+    def noted(*args):
+        joined = led(*args)
+        largest.append(max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()))
+        return joined
+
+    led = history._led_by_moves
+    monkeypatch.setattr(history, "_led_by_moves", noted)
+    made = [commit(f"c{i:03}", f"2020-01-01T00:{i // 60:02}:{i % 60:02}", files=[("a", "modified", 1, 0)]) for i in range(400)]
+    renames = spark.createDataFrame([("c010", "b", "old")], "sha string, filename string, previous_filename string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = history.commit_file_renames(commits_df(spark, made), renames).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [(r.filename, r.n_commits, r.former_names) for r in got] == [("a", 400, [])]
+    assert largest[0] < 200
